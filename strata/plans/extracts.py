@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import clean_key, null_or_blank
 from strata.plans import model as M
-from strata.plans.wells import REASONS, silver_for_day, well_rules, all_silver
+from strata.plans.wells import all_silver, silver_for_day, well_rules
 
 
 def _well_id() -> Column:
@@ -182,5 +182,3 @@ def wells_licensed_by_month(spark: SparkSession, data_dir: str,
     silver, _ = silver_for_day(spark, data_dir, run_date, latest=True)
     return licensed_by_month(silver)
 
-
-__all__ = ["REASONS"]
