@@ -30,6 +30,17 @@ _K = "__key"
 _L = "__member"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint the current rows joined with the batch.
+
+    Both the updated current rows and the inserts derive from this join; writing
+    it once to the checkpoint folder means neither the constraint check nor the
+    final write repeats the shuffle, and a lost executor never forces the join
+    to be recomputed from the sources.
+    """
+    return df.checkpoint(eager=True)
+
+
 def split_current(dim: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(current rows, all other rows)."""
     is_current = F.coalesce(F.col("Is_Current"), F.lit(False))
@@ -84,7 +95,7 @@ def scd2_attributes(dim: DataFrame, staged: DataFrame, key: str, tracked: list[s
     joined = current.withColumn(_K, clean_key(key)).join(per_key, _K, "left")
     changed = F.col("__lo").isNotNull() & (
         (F.col("__lo") != F.col("__hi")) | (F.col("__lo") != _tracked_tuple(tracked)))
-    flagged = joined.withColumn("__expire", changed)
+    flagged = materialize(joined.withColumn("__expire", changed).drop("__lo", "__hi"))
     kept_current = expire(flagged, F.col("__expire"), batch_date, now)
     survivors = flagged.filter(~F.col("__expire")).select(_K)
     inserts = staged_k.join(survivors, _K, "left_anti")
@@ -132,6 +143,7 @@ def scd2_membership(dim: DataFrame, staged: DataFrame, parent: str, member: str,
                    .distinct().withColumn("__kept", F.lit(True)))
         flagged = (cur.join(parents, _K, "left").join(members, [_K, _L], "left")
                    .withColumn("__expire", F.col("__staged").isNotNull() & F.col("__kept").isNull()))
+    flagged = materialize(flagged)
     kept_current = expire(flagged, F.col("__expire"), batch_date, now)
     survivors = flagged.filter(~F.col("__expire"))
     if expire_on == "parent":

@@ -9,6 +9,7 @@ goes to a new dated folder so the state being read is never overwritten.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,18 +130,28 @@ def refresh_gold(state: dict[str, DataFrame], staged: DataFrame, staged_prices:
         "types": lambda: merge_types(state["types"], staged, now),
         "snapshot": lambda: reload_snapshot(staged, day, now),
     }
-    out: dict[str, tuple[DataFrame, str]] = {}
-    for table, plan in plans.items():
-        out[table] = (write_gold(plan(), table, gold_path(root, table, day)), "applied")
-    if staged_prices is None:
-        out["prices"] = (write_gold(state["prices"], "prices", gold_path(root, "prices", day)), "no batch")
-    else:
+
+    def prices() -> tuple[DataFrame, str]:
+        if staged_prices is None:
+            return state["prices"], "no batch"
         try:
-            new_prices, status = upsert_prices(state["prices"], staged_prices, now), "applied"
+            return upsert_prices(state["prices"], staged_prices, now), "applied"
         except BatchRejected as exc:
-            new_prices, status = state["prices"], f"rejected: {exc}"
-        out["prices"] = (write_gold(new_prices, "prices", gold_path(root, "prices", day)), status)
-    return out
+            return state["prices"], f"rejected: {exc}"
+
+    def run(table: str) -> tuple[DataFrame, str]:
+        if table == "prices":
+            new, status = prices()
+        else:
+            new, status = plans[table](), "applied"
+        return write_gold(new, table, gold_path(root, table, day)), status
+
+    # The six plans are independent; submitting them from separate threads lets
+    # Spark schedule their (often small) stages side by side.
+    tables = list(plans) + ["prices"]
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        results = dict(zip(tables, pool.map(run, tables)))
+    return {t: results[t] for t in tables}
 
 
 def staging_checks(staged: DataFrame, state: dict[str, DataFrame]) -> DataFrame:
