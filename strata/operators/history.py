@@ -8,6 +8,7 @@ its number of distinct dates, not the square of its rows.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,30 +71,32 @@ def integrity_counts(dim: DataFrame, key: list[Column], label: str) -> DataFrame
                        F.col("Effective_From").alias("__from"), end.alias("__to"),
                        F.col("Effective_To").alias("__raw_to"), F.col("Is_Current").alias("__cur"))
     kcols = [f"__k{i}" for i in range(len(key))]
-    label_col = F.lit(label).alias("dimension")
     flags = keyed.agg(
-        label_col,
         F.count_if(F.col("__raw_to").isNotNull() & (F.col("__from") >= F.col("__raw_to"))).alias("bad_ranges"),
         F.count_if(F.col("__cur") & F.col("__raw_to").isNotNull() & (F.col("__raw_to") != open_end)).alias("current_closed"),
         F.count_if(~F.col("__cur") & (F.col("__raw_to").isNull() | (F.col("__raw_to") == open_end))).alias("expired_open"))
     multi = (keyed.filter(F.col("__cur")).groupBy(*kcols).agg(F.count(F.lit(1)).alias("n"))
-             .agg(label_col, F.count_if(F.col("n") > 1).alias("multi_current_keys")))
+             .agg(F.count_if(F.col("n") > 1).alias("multi_current_keys")))
     valid = keyed.filter(F.col("__from") < F.col("__to"))
     all_pairs = (valid.groupBy(*kcols).agg(F.count(F.lit(1)).alias("n"))
-                 .agg(label_col, F.coalesce(F.sum(F.col("n") * (F.col("n") - 1) / 2), F.lit(0)).cast("long").alias("p")))
+                 .agg(F.sum(F.col("n") * (F.col("n") - 1) / 2).cast("long").alias("p")))
     events = (valid.select(*kcols, F.col("__from").alias("__d"), F.lit(1).alias("s"), F.lit(0).alias("e"))
               .unionByName(valid.select(*kcols, F.col("__to").alias("__d"), F.lit(0).alias("s"), F.lit(1).alias("e")))
               .groupBy(*kcols, "__d").agg(F.sum("s").alias("s"), F.sum("e").alias("e")))
     ended = F.sum("e").over(Window.partitionBy(*kcols).orderBy("__d")
                             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    disjoint = (events.withColumn("__ended", ended)
-                .agg(label_col, F.coalesce(F.sum(F.col("s") * F.col("__ended")), F.lit(0)).cast("long").alias("q")))
-    counts = multi.join(all_pairs, "dimension").join(disjoint, "dimension").join(flags, "dimension")
-    return counts.select("dimension",
-                         F.col("multi_current_keys").cast("long"),
-                         (F.col("p") - F.col("q")).cast("long").alias("overlapping_pairs"),
-                         F.col("bad_ranges").cast("long"), F.col("current_closed").cast("long"),
-                         F.col("expired_open").cast("long"))
+    disjoint = events.withColumn("__ended", ended).agg(F.sum(F.col("s") * F.col("__ended")).cast("long").alias("q"))
+    # Each part is one row; a union of them with one global aggregate combines them without a join.
+    names = ["multi_current_keys", "p", "q", "bad_ranges", "current_closed", "expired_open"]
+    parts = [multi, all_pairs, disjoint, flags]
+    aligned = [part.select(*[(F.col(n) if n in part.columns else F.lit(None)).cast("long").alias(n) for n in names])
+               for part in parts]
+    combined = reduce(DataFrame.unionByName, aligned).agg(
+        *[F.coalesce(F.max(n), F.lit(0)).alias(n) for n in names])
+    return combined.select(F.lit(label).alias("dimension"),
+                           F.col("multi_current_keys"),
+                           (F.col("p") - F.col("q")).alias("overlapping_pairs"),
+                           "bad_ranges", "current_closed", "expired_open")
 
 
 def membership_changes(dim: DataFrame, parent: str, member: str,

@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.functions.parse import date_literal
 from strata.functions.text import clean_key, null_or_blank
 from strata.operators.asof import asof_lookup
 from strata.plans import model as M
@@ -34,13 +35,26 @@ def mean(c: str) -> Column:
     return F.sum(c).cast("double") / F.count(c)
 
 
-def trend(snapshot: DataFrame, prices: DataFrame, operators: DataFrame, asof: bool = False) -> DataFrame:
+def price_on(prices: DataFrame, day: _dt.date, asof: bool = False):
+    """The price of ``day`` (or the last one on or before it with ``asof``), or None."""
+    d = date_literal(day)
+    rows = prices.filter(F.col("PriceDate") <= d if asof else F.col("PriceDate") == d)
+    top = rows.orderBy(F.desc("PriceDate")).select("OilPrice_USD").limit(1).collect()
+    return top[0][0] if top else None
+
+
+def trend(snapshot: DataFrame, prices: DataFrame, operators: DataFrame, asof: bool = False,
+          day: _dt.date | None = None) -> DataFrame:
     """Wells and mean depth per (snapshot date, that day's price, current operator).
 
     ``asof`` takes the last price on or before the snapshot date instead of the
-    exact date's.
+    exact date's. When the snapshot holds the single date ``day``, its price is
+    resolved once; otherwise prices join on the date.
     """
-    if asof:
+    if day is not None:
+        price = price_on(prices, day, asof)
+        priced = snapshot.withColumn("OilPrice_USD", F.lit(price).cast("decimal(10,2)"))
+    elif asof:
         priced = asof_lookup(snapshot, "SnapshotDate", prices.select("PriceDate", "OilPrice_USD"),
                              "PriceDate", ["OilPrice_USD"])
     else:
@@ -61,12 +75,14 @@ def _snapshot_inputs(spark: SparkSession, data_dir: str, run_date) -> tuple[Data
 
 def market_trend(spark: SparkSession, data_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
     """Wells and mean depth per snapshot date, that day's oil price and current operator."""
-    return trend(*_snapshot_inputs(spark, data_dir, run_date))
+    day = M.pick_day(M.extracts(spark, data_dir), run_date, latest=True)
+    return trend(*_snapshot_inputs(spark, data_dir, day), day=day)
 
 
 def market_trend_asof(spark: SparkSession, data_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
     """Market trend with the last known price on or before the snapshot date."""
-    return trend(*_snapshot_inputs(spark, data_dir, run_date), asof=True)
+    day = M.pick_day(M.extracts(spark, data_dir), run_date, latest=True)
+    return trend(*_snapshot_inputs(spark, data_dir, day), asof=True, day=day)
 
 
 def with_share(counts: DataFrame, count_col: str = "wells") -> DataFrame:

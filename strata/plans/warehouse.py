@@ -131,7 +131,7 @@ def archive_gold(gold: dict[str, DataFrame], root: str, day: _dt.date) -> dict[s
         "fact_well_snapshot": export_table(snap, root, "fact_well_snapshot", day),
         "dim_licence_status": export_table(gold["statuses"], root, "dim_licence_status", day),
         "dim_well_type": export_table(gold["types"], root, "dim_well_type", day),
-        "vw_well_market_trend": export_table(trend(snap, gold["prices"], gold["operators"]), root,
+        "vw_well_market_trend": export_table(trend(snap, gold["prices"], gold["operators"], day=day), root,
                                              "vw_well_market_trend", day),
     }
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
 from strata.functions.parse import date_literal
 from strata.operators.upsert import BatchRejected
@@ -24,8 +25,10 @@ from strata.session import fresh_dir
 from strata.sources.files import dated_path
 from strata.streaming.sources import land_by_day, stream_days
 
-PAGE_SCHEMA = StructType.fromDDL("response_id bigint, series_id string, page int, fetched_at timestamp_ntz, "
-                                 "status_code int, body string")
+PAGE_SCHEMA = StructType([
+    StructField("response_id", LongType()), StructField("series_id", StringType()),
+    StructField("page", IntegerType()), StructField("fetched_at", TimestampNTZType()),
+    StructField("status_code", IntegerType()), StructField("body", StringType())])
 
 
 class PriceApplier:

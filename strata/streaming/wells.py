@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from strata.plans import model as M
 from strata.plans.extracts import reject_counts
@@ -34,6 +35,16 @@ def route_stream(src: DataFrame, root: str, wait: bool = True):
     return queries
 
 
+def read_sink(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The committed rows of the ``silver`` or ``quarantine`` sink, with ``run_date``.
+
+    The schema is explicit, so a sink that has committed no file yet reads empty.
+    """
+    schema = M.SILVER_SCHEMA if name == "silver" else M.QUARANTINE_SCHEMA
+    full = StructType(list(schema.fields) + [StructField("run_date", DateType())])
+    return spark.read.schema(full).parquet(f"{root}/{name}")
+
+
 def silver_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land every extract day in order, stream it through the cleaning rules, return the silver sink.
 
@@ -42,7 +53,7 @@ def silver_stream(spark: SparkSession, data_dir: str, root: str | None = None) -
     root = root or fresh_dir(spark, "silver_stream")
     land_by_day(M.extracts(spark, data_dir).select(*M.BRONZE_WELL_COLUMNS, "run_date"), root, "bronze_well")
     route_stream(stream_days(spark, root, "bronze_well", M.BRONZE_WELL_SCHEMA), root)
-    return spark.read.parquet(f"{root}/silver").select(*M.SILVER_SCHEMA.names)
+    return read_sink(spark, root, "silver").select(*M.SILVER_SCHEMA.names)
 
 
 def count_rejects(src: DataFrame, root: str, wait: bool = True):
