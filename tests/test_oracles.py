@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 
 from strata.oracles import ORACLES
+from strata import streaming
 from strata.plans import dimensions, extracts, gold, prices, replay, reports, warehouse, wells
 from tests.compare import assert_same_rows, duck
 
-MODULES = [wells, extracts, prices, gold, reports, dimensions, warehouse, replay]
+MODULES = [wells, extracts, prices, gold, reports, dimensions, warehouse, replay, streaming]
 
 
 def job(name):
