@@ -58,6 +58,29 @@ def constraint_check(tables: dict[str, tuple[DataFrame, Constraints]]) -> DataFr
                       F.col("violations").cast("long").alias("violations"))
 
 
+def first_violations(df: DataFrame, rules: Constraints) -> list[str]:
+    """The rules ``df`` breaks, from one aggregation pass.
+
+    A gate needs only whether a count is zero: a column is unique exactly when its
+    non-NULL count equals its distinct count, so every rule of the table fits in
+    one aggregate with one shuffle.
+    """
+    measures = [F.count_if(F.col(c).isNull()).alias(f"not_null|{c}") for c in rules.not_null]
+    measures += [F.count_if(text_length(c) > n).alias(f"max_length|{c}") for c, n in rules.max_length.items()]
+    measures += [(F.count(c) - F.count_distinct(c)).alias(f"unique|{c}") for c in rules.unique]
+    if not measures:
+        return []
+    row = df.agg(*measures).collect()[0].asDict()
+    return [f"{name.split('|')[1]} {name.split('|')[0]}={value}" for name, value in row.items() if value]
+
+
+def require_rules(df: DataFrame, rules: Constraints, table: str) -> None:
+    """Raise :class:`ConstraintViolation` when ``df`` breaks any of ``rules``."""
+    broken = first_violations(df, rules)
+    if broken:
+        raise ConstraintViolation(f"refusing to write {table}: " + ", ".join(broken))
+
+
 def require_valid(report: DataFrame) -> None:
     """Raise :class:`ConstraintViolation` when any count in ``report`` is non-zero."""
     bad = report.filter(F.col("violations") > 0).collect()

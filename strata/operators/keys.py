@@ -13,23 +13,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def max_key(df: DataFrame, sk: str) -> int:
-    """The largest existing key, or 0 for an empty table."""
-    value = df.agg(F.max(sk).alias("m")).collect()[0]["m"]
-    return int(value) if value is not None else 0
-
-
-def with_surrogate_keys(rows: DataFrame, sk: str, base: int,
-                        first: bool = True) -> DataFrame:
+def with_surrogate_keys(rows: DataFrame, sk: str, base: int | None = None,
+                        first: bool = True, existing: DataFrame | None = None) -> DataFrame:
     """Number ``rows`` ``base + 1 .. base + n`` into column ``sk``.
 
-    The order among the new rows is not defined. The column is placed first
-    unless ``first`` is False.
+    Without ``base`` it is the largest ``sk`` of ``existing`` (0 when empty),
+    found in the same job that counts the partitions. The order among the new
+    rows is not defined. The column is placed first unless ``first`` is False.
     """
     fixed = rows.checkpoint(eager=True)
     pid = F.spark_partition_id()
-    counts = sorted((r["pid"], r["n"]) for r in
-                    fixed.groupBy(pid.alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect())
+    stats = fixed.groupBy(pid.alias("pid")).agg(F.count(F.lit(1)).alias("n"))
+    if base is None:
+        top = existing.agg(F.lit(-1).alias("pid"), F.coalesce(F.max(sk), F.lit(0)).cast("long").alias("n"))
+        stats = stats.unionByName(top)
+    rows_by_part = stats.collect()
+    if base is None:
+        base = next(r["n"] for r in rows_by_part if r["pid"] == -1)
+    counts = sorted((r["pid"], r["n"]) for r in rows_by_part if r["pid"] != -1)
     offsets: list[Column] = []
     running = 0
     for part, n in counts:

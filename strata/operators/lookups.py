@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.parse import timestamp_literal
 from strata.functions.text import blank_as_empty, clean_key
-from strata.operators.keys import max_key, with_surrogate_keys
+from strata.operators.keys import with_surrogate_keys
 
 
 def lookup_insert(dim: DataFrame, staged: DataFrame, key: str, sk: str,
@@ -25,7 +25,7 @@ def lookup_insert(dim: DataFrame, staged: DataFrame, key: str, sk: str,
     known = dim.select(clean_key(key).alias("__known"))
     new = values.join(known, F.col(key) == F.col("__known"), "left_anti")
     new = new.select(F.col(key), timestamp_literal(now).alias(stamp))
-    keyed = with_surrogate_keys(new, sk, max_key(dim, sk))
+    keyed = with_surrogate_keys(new, sk, existing=dim)
     return dim.unionByName(keyed.select(*dim.columns))
 
 
@@ -42,5 +42,5 @@ def lookup_insert_composite(dim: DataFrame, staged: DataFrame, keys: list[str],
     known = dim.select(*[blank_as_empty(k).alias(f"__k{i}") for i, k in enumerate(keys)]).distinct()
     cond = [F.col(f"__n{i}") == F.col(f"__k{i}") for i in range(len(keys))]
     new = probe.join(known, cond, "left_anti").select(*keys, timestamp_literal(now).alias(stamp))
-    keyed = with_surrogate_keys(new, sk, max_key(dim, sk))
+    keyed = with_surrogate_keys(new, sk, existing=dim)
     return dim.unionByName(keyed.select(*dim.columns))

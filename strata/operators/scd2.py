@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.parse import date_literal, timestamp_literal
 from strata.functions.text import blank_as_empty, clean_key, null_or_blank
-from strata.operators.keys import max_key, with_surrogate_keys
+from strata.operators.keys import with_surrogate_keys
 
 OPEN_END = "9999-12-31"
 VERSION_COLUMNS = ["Effective_From", "Effective_To", "Is_Current", "Created_At", "Updated_At"]
@@ -67,9 +67,9 @@ def new_versions(rows: DataFrame, columns: list[str], batch_date: _dt.date,
                        ts.alias("Created_At"), ts.alias("Updated_At"))
 
 
-def append_versions(kept: DataFrame, inserted: DataFrame, sk: str, base: int) -> DataFrame:
-    """``kept`` plus ``inserted`` numbered from ``base + 1``, in ``kept``'s column order."""
-    keyed = with_surrogate_keys(inserted, sk, base)
+def append_versions(kept: DataFrame, inserted: DataFrame, sk: str, dim: DataFrame) -> DataFrame:
+    """``kept`` plus ``inserted`` keyed above the largest key of ``dim``, in ``kept``'s column order."""
+    keyed = with_surrogate_keys(inserted, sk, existing=dim)
     return kept.unionByName(keyed.select(*kept.columns))
 
 
@@ -100,8 +100,7 @@ def scd2_attributes(dim: DataFrame, staged: DataFrame, key: str, tracked: list[s
     survivors = flagged.filter(~F.col("__expire")).select(_K)
     inserts = staged_k.join(survivors, _K, "left_anti")
     kept = history.unionByName(kept_current.select(*dim.columns))
-    base = max_key(dim, sk)
-    return append_versions(kept, new_versions(inserts, carried, batch_date, now), sk, base)
+    return append_versions(kept, new_versions(inserts, carried, batch_date, now), sk, dim)
 
 
 def staged_pairs(staged: DataFrame, parent: str, member: str) -> DataFrame:
@@ -154,5 +153,4 @@ def scd2_membership(dim: DataFrame, staged: DataFrame, parent: str, member: str,
         match = (F.col(parent) == F.col("__sk")) & (blank_as_empty(member) == F.col("__sm"))
     inserts = pairs.join(survivors, match, "left_anti")
     kept = history.unionByName(kept_current.select(*dim.columns))
-    base = max_key(dim, sk)
-    return append_versions(kept, new_versions(inserts, [parent, member], batch_date, now), sk, base)
+    return append_versions(kept, new_versions(inserts, [parent, member], batch_date, now), sk, dim)

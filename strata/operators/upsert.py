@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.parse import timestamp_literal
-from strata.operators.keys import max_key, with_surrogate_keys
+from strata.operators.keys import with_surrogate_keys
 
 
 class BatchRejected(ValueError):
@@ -69,5 +69,5 @@ def upsert(target: DataFrame, staged: DataFrame, key: str, updates: dict[str, st
     new_cols += [F.lit(None).cast(target.schema[c].dataType).alias(c)
                  for c in target.columns if c not in present]
     new = fresh.select(*new_cols, ts.alias(created), ts.alias(updated))
-    keyed = with_surrogate_keys(new, sk, max_key(target, sk))
+    keyed = with_surrogate_keys(new, sk, existing=target)
     return kept.unionByName(keyed.select(*target.columns))

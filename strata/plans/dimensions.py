@@ -11,7 +11,7 @@ from strata.functions.text import clean_key
 from strata.operators.graph import connected_components
 from strata.operators.history import (attribute_transitions, integrity_counts, membership_changes,
                                       point_in_time, version_counts as count_versions)
-from strata.sources.files import read_table
+from strata.plans import model as M
 
 # Default dates of the point-in-time reports.
 WELLS_AS_OF = _dt.date(2026, 1, 15)
@@ -19,11 +19,11 @@ OPERATORS_AS_OF = _dt.date(2026, 10, 20)
 
 
 def _ops(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "operator_versions")
+    return M.table(spark, data_dir, "operator_versions")
 
 
 def _wells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "well_versions")
+    return M.table(spark, data_dir, "well_versions")
 
 
 def point_in_time_wells(spark: SparkSession, data_dir: str, as_of: _dt.date | str = WELLS_AS_OF) -> DataFrame:

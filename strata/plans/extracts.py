@@ -27,13 +27,6 @@ def identified(ext: DataFrame) -> DataFrame:
     return ext.filter(~null_or_blank("UWI_DISPLAY_FORMAT")).withColumn("well_id", _well_id())
 
 
-def day_pairs(spark: SparkSession, ext: DataFrame) -> DataFrame:
-    """(run_date, next_run_date) for consecutive run dates: one row per day present."""
-    days = M.run_dates(ext)
-    rows = list(zip(days, days[1:] + [None]))
-    return spark.createDataFrame(rows, "run_date date, next_run_date date")
-
-
 def sided(spark: SparkSession, ext: DataFrame, tuples: DataFrame, keys: list[str]) -> DataFrame:
     """For each comparison day ``d`` and ``keys``, which side each distinct tuple is on.
 
@@ -42,8 +35,9 @@ def sided(spark: SparkSession, ext: DataFrame, tuples: DataFrame, keys: list[str
     1 (current only), 2 (previous only) or 3 (both). The first day is never a
     comparison day.
     """
-    pairs = day_pairs(spark, ext)
-    first = pairs.agg(F.min("run_date")).collect()[0][0]
+    days = M.run_dates(ext)
+    first = days[0] if days else None
+    pairs = spark.createDataFrame(list(zip(days, days[1:] + [None])), "run_date date, next_run_date date")
     distinct = tuples.select("run_date", *keys, "t").distinct()
     cur = distinct.withColumn("d", F.col("run_date")).withColumn("side", F.lit(1))
     prev = (distinct.join(pairs, "run_date")
@@ -98,13 +92,16 @@ def extract_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     ext = M.extracts(spark, data_dir)
     rows = identified(ext)
     full = rows.select("run_date", "well_id", F.struct(*M.BRONZE_WELL_COLUMNS).alias("t"))
-    tracked = rows.select("run_date", "well_id",
-                          F.struct("OPERATOR_CODE", "WELL_STAT_CODE", "MODE_SHORT_DESC").alias("t"))
-    f = (sided(spark, ext, full, ["well_id"]).groupBy("d", "well_id")
+    full_sides = sided(spark, ext, full, ["well_id"])
+    # A tracked tuple is on a side when some full row carrying it is, so its side is
+    # the OR of those rows' sides: derived from the full-row result, not a second pass.
+    tracked_sides = (full_sides.groupBy("d", "well_id", F.struct(
+        F.col("t.OPERATOR_CODE"), F.col("t.WELL_STAT_CODE"), F.col("t.MODE_SHORT_DESC")).alias("tt"))
+        .agg(F.bit_or("side").alias("side")))
+    f = (full_sides.groupBy("d", "well_id")
          .agg(F.count_if(F.col("side") != 2).alias("on_day"), F.count_if(F.col("side") != 1).alias("on_prev"),
               F.count_if(F.col("side") != 3).alias("full_diff")))
-    t = (sided(spark, ext, tracked, ["well_id"]).groupBy("d", "well_id")
-         .agg(F.count_if(F.col("side") != 3).alias("tracked_diff")))
+    t = tracked_sides.groupBy("d", "well_id").agg(F.count_if(F.col("side") != 3).alias("tracked_diff"))
     kind = (F.when(F.col("on_prev") == 0, "new").when(F.col("on_day") == 0, "missing")
             .when(F.col("tracked_diff") > 0, "tracked").when(F.col("full_diff") > 0, "untracked"))
     return (f.join(t, ["d", "well_id"])

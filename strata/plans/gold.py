@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.parse import PLAIN_NUMBER, date_literal, plain_decimal, strict_date, timestamp_literal
-from strata.operators.constraints import Constraints, constraint_check as check_tables, require_valid
+from strata.operators.constraints import Constraints, constraint_check as check_tables, require_rules
 from strata.operators.keys import with_surrogate_keys
 from strata.operators.lookups import lookup_insert, lookup_insert_composite
 from strata.operators.scd2 import scd2_attributes, scd2_membership
@@ -106,7 +106,7 @@ def upsert_prices(fact: DataFrame, staged_prices: DataFrame, now: _dt.datetime)
 
 def write_gold(df: DataFrame, table: str, path: str) -> DataFrame:
     """Check ``df`` against the table's constraints, write it to ``path`` and read it back."""
-    require_valid(check_tables({table: (df, GOLD_CONSTRAINTS[table])}))
+    require_rules(df, GOLD_CONSTRAINTS[table], table)
     replace_folder(df.select(*M.GOLD_SCHEMAS[table].names), path)
     return df.sparkSession.read.schema(M.GOLD_SCHEMAS[table]).parquet(path)
 

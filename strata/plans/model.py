@@ -6,7 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, DateType, DecimalType, DoubleType, LongType, StringType,
+from pyspark.sql.types import (BooleanType, DateType, DecimalType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampNTZType)
 
 from strata.sources.files import read_table
@@ -118,14 +118,27 @@ def pick_day(df: DataFrame, run_date: _dt.date | str | None, latest: bool,
     return day
 
 
+EXTRACT_SCHEMA = StructType(BRONZE_WELL_SCHEMA.fields + [StructField("run_date", DATE)])
+RESPONSE_SCHEMA = _schema(("response_id", LONG), ("run_date", DATE), ("series_id", TEXT),
+                          ("page", IntegerType()), ("fetched_at", TS), ("status_code", IntegerType()),
+                          ("body", TEXT))
+INPUT_SCHEMAS = {"well_extracts": EXTRACT_SCHEMA, "price_responses": RESPONSE_SCHEMA,
+                 **{GOLD_INPUTS[k]: GOLD_SCHEMAS[k] for k in GOLD_INPUTS}}
+
+
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table read with its declared schema (no inference job)."""
+    return read_table(spark, data_dir, name, INPUT_SCHEMAS.get(name))
+
+
 def extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "well_extracts")
+    return table(spark, data_dir, "well_extracts")
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "price_responses")
+    return table(spark, data_dir, "price_responses")
 
 
 def gold_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The stored gold state: both dimensions, both lookups and the price fact."""
-    return {k: read_table(spark, data_dir, v) for k, v in GOLD_INPUTS.items()}
+    return {k: table(spark, data_dir, v) for k, v in GOLD_INPUTS.items()}

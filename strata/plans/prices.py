@@ -19,7 +19,7 @@ from strata.plans import model as M
 from strata.plans.wells import silver_for_day
 from strata.plans.extracts import licensed_by_month
 from strata.session import fresh_dir
-from strata.sources.files import land_dated, dated_scan, read_table
+from strata.sources.files import dated_scan, land_dated
 from strata.sources.json_pages import json_flatten
 
 PAGE_COLUMNS = ["response_id", "run_date", "series_id", "page", "fetched_at"]
@@ -161,12 +161,12 @@ def price_stats(prices: DataFrame, period: Column, name: str) -> DataFrame:
 
 def price_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, minimum and maximum oil price per calendar month."""
-    return price_stats(read_table(spark, data_dir, "oil_prices"), F.trunc("PriceDate", "month"), "month")
+    return price_stats(M.table(spark, data_dir, "oil_prices"), F.trunc("PriceDate", "month"), "month")
 
 
 def price_trend_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, minimum and maximum oil price per calendar year."""
-    return price_stats(read_table(spark, data_dir, "oil_prices"), F.year("PriceDate"), "year")
+    return price_stats(M.table(spark, data_dir, "oil_prices"), F.year("PriceDate"), "year")
 
 
 def moving_average(prices: DataFrame, days: int = 30) -> DataFrame:
@@ -189,14 +189,14 @@ def moving_average(prices: DataFrame, days: int = 30) -> DataFrame:
 
 def price_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 30-calendar-day moving average of the oil price for every price date."""
-    return moving_average(read_table(spark, data_dir, "oil_prices"), 30)
+    return moving_average(M.table(spark, data_dir, "oil_prices"), 30)
 
 
 def licence_price_asof(spark: SparkSession, data_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
     """For each licensed silver well (latest day by default), the price in force on its issue date."""
     silver, _ = silver_for_day(spark, data_dir, run_date, latest=True)
     wells = silver.filter(F.col("LicenceIssueDate").isNotNull()).select("WellID", "LicenceIssueDate")
-    prices = read_table(spark, data_dir, "oil_prices").select("PriceDate", "OilPrice_USD")
+    prices = M.table(spark, data_dir, "oil_prices").select("PriceDate", "OilPrice_USD")
     out = asof_lookup(wells, "LicenceIssueDate", prices, "PriceDate", ["OilPrice_USD"], matched_date="PriceDate")
     return out.select("WellID", "LicenceIssueDate", "PriceDate", "OilPrice_USD")
 
@@ -205,7 +205,7 @@ def monthly_activity(spark: SparkSession, data_dir: str, run_date=None) -> DataF
     """(month, licensed, price) over the months with both wells licensed and a price."""
     silver, _ = silver_for_day(spark, data_dir, run_date, latest=True)
     licensed = licensed_by_month(silver).withColumnRenamed("wells", "licensed")
-    prices = read_table(spark, data_dir, "oil_prices")
+    prices = M.table(spark, data_dir, "oil_prices")
     monthly = prices.groupBy(F.trunc("PriceDate", "month").alias("month")).agg(
         (F.sum("OilPrice_USD").cast("double") / F.count("OilPrice_USD")).alias("price"))
     return licensed.join(monthly, "month").select("month", F.col("licensed").cast("double"), "price")

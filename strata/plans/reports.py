@@ -21,7 +21,6 @@ from strata.plans import model as M
 from strata.plans.extracts import reject_counts
 from strata.plans.gold import snapshot_of, staged_prices_for
 from strata.plans.wells import silver_for_day
-from strata.sources.files import read_table
 
 
 def current_operator_codes(operators: DataFrame) -> DataFrame:
@@ -69,8 +68,8 @@ def trend(snapshot: DataFrame, prices: DataFrame, operators: DataFrame, asof: bo
 
 
 def _snapshot_inputs(spark: SparkSession, data_dir: str, run_date) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (snapshot_of(spark, data_dir, run_date), read_table(spark, data_dir, "oil_prices"),
-            read_table(spark, data_dir, "operator_versions"))
+    return (snapshot_of(spark, data_dir, run_date), M.table(spark, data_dir, "oil_prices"),
+            M.table(spark, data_dir, "operator_versions"))
 
 
 def market_trend(spark: SparkSession, data_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
@@ -103,7 +102,7 @@ def top_operators(spark: SparkSession, data_dir: str, run_date: _dt.date | str |
                   n: int = 10) -> DataFrame:
     """The ``n`` current operators with the most distinct wells in the latest snapshot."""
     snap = snapshot_of(spark, data_dir, run_date)
-    ops = current_operator_codes(read_table(spark, data_dir, "operator_versions"))
+    ops = current_operator_codes(M.table(spark, data_dir, "operator_versions"))
     counted = (snap.join(ops, clean_key(snap["OperatorCode"]) == ops["__op"], "left_semi")
                .groupBy("OperatorCode").agg(F.count_distinct(clean_key("WellID")).alias("wells")))
     order = [F.desc("wells"), F.asc("OperatorCode")]
@@ -128,13 +127,13 @@ def fluid_share(spark: SparkSession, data_dir: str, run_date: _dt.date | str | N
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of current wells by well status code."""
-    wells = read_table(spark, data_dir, "well_versions").filter(F.col("Is_Current"))
+    wells = M.table(spark, data_dir, "well_versions").filter(F.col("Is_Current"))
     return with_share(wells.groupBy("WellStatCode").agg(F.count(F.lit(1)).alias("wells")))
 
 
 def top_wells(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` deepest current wells of the well dimension."""
-    wells = read_table(spark, data_dir, "well_versions").filter(
+    wells = M.table(spark, data_dir, "well_versions").filter(
         F.col("Is_Current") & F.col("WellTotalDepth").isNotNull())
     order = [F.desc("WellTotalDepth"), F.asc("WellID"), F.asc("Well_SK")]
     top = wells.select("Well_SK", "WellID", "WellName", "OperatorCode", "WellTotalDepth").orderBy(*order).limit(n)
@@ -162,7 +161,7 @@ def multi_licensee(operators: DataFrame) -> DataFrame:
 
 def multi_licensee_operators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Type 2 proof query: operators with several current licensees."""
-    return multi_licensee(read_table(spark, data_dir, "operator_versions"))
+    return multi_licensee(M.table(spark, data_dir, "operator_versions"))
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +171,7 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     rejects = (reject_counts(ext).groupBy("run_date").pivot("RejectReason", ["NULL_UWI", "INVALID_DATE",
                                                                               "NEGATIVE_DEPTH"])
                .agg(F.sum("rejected")))
-    operators = read_table(spark, data_dir, "operator_versions")
+    operators = M.table(spark, data_dir, "operator_versions")
     n_ops = operators.filter(F.col("Is_Current")).agg(F.count_distinct("OperatorCode")).collect()[0][0]
     n_multi = multi_licensee(operators).count()
     share = n_multi / n_ops if n_ops else None

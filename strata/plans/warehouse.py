@@ -20,6 +20,7 @@ as after one clean run; later days are then re-run in order.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,15 +126,19 @@ def archive_gold(gold: dict[str, DataFrame], root: str, day: _dt.date) -> dict[s
     """The six dated exports of a load: current operators and wells, the day's snapshot,
     both lookups and the market-trend view. Expired versions and the price fact are not archived."""
     snap = gold["snapshot"].filter(F.col("SnapshotDate") == date_literal(day))
-    return {
-        "dim_operator": export_current(gold["operators"], root, "dim_operator", day),
-        "dim_well": export_current(gold["wells"], root, "dim_well", day),
-        "fact_well_snapshot": export_table(snap, root, "fact_well_snapshot", day),
-        "dim_licence_status": export_table(gold["statuses"], root, "dim_licence_status", day),
-        "dim_well_type": export_table(gold["types"], root, "dim_well_type", day),
-        "vw_well_market_trend": export_table(trend(snap, gold["prices"], gold["operators"], day=day), root,
-                                             "vw_well_market_trend", day),
+    exports = {
+        "dim_operator": lambda: export_current(gold["operators"], root, "dim_operator", day),
+        "dim_well": lambda: export_current(gold["wells"], root, "dim_well", day),
+        "fact_well_snapshot": lambda: export_table(snap, root, "fact_well_snapshot", day),
+        "dim_licence_status": lambda: export_table(gold["statuses"], root, "dim_licence_status", day),
+        "dim_well_type": lambda: export_table(gold["types"], root, "dim_well_type", day),
+        "vw_well_market_trend": lambda: export_table(trend(snap, gold["prices"], gold["operators"], day=day),
+                                                     root, "vw_well_market_trend", day),
     }
+    # The exports are independent small jobs; separate threads let them run side by side.
+    with ThreadPoolExecutor(max_workers=len(exports)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in exports.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def load_day(spark: SparkSession, data_dir: str, root: str, day: _dt.date, series: str = M.CRUDE_SERIES,
