@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.parse import timestamp_literal
-from strata.functions.text import blank_as_empty, clean_key
+from strata.functions.text import clean_key
+from strata.operators.joins import blank_safe_join, distinct_keys
 from strata.operators.keys import with_surrogate_keys
 
 
@@ -37,10 +38,8 @@ def lookup_insert_composite(dim: DataFrame, staged: DataFrame, keys: list[str],
     only by NULL versus '' are both inserted when neither matches; the all-NULL
     tuple is a valid value.
     """
-    tuples = staged.select(*[clean_key(k).alias(k) for k in keys]).distinct()
-    probe = tuples.select(*keys, *[blank_as_empty(k).alias(f"__n{i}") for i, k in enumerate(keys)])
-    known = dim.select(*[blank_as_empty(k).alias(f"__k{i}") for i, k in enumerate(keys)]).distinct()
-    cond = [F.col(f"__n{i}") == F.col(f"__k{i}") for i in range(len(keys))]
-    new = probe.join(known, cond, "left_anti").select(*keys, timestamp_literal(now).alias(stamp))
+    tuples = distinct_keys(staged.select(*[clean_key(k).alias(k) for k in keys]), keys)
+    new = blank_safe_join(tuples, dim.select(*keys), keys, "left_anti")
+    new = new.select(*keys, timestamp_literal(now).alias(stamp))
     keyed = with_surrogate_keys(new, sk, existing=dim)
     return dim.unionByName(keyed.select(*dim.columns))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.parse import date_literal, timestamp_literal
 from strata.functions.text import blank_as_empty, clean_key, null_or_blank
+from strata.operators.columns import column_defaults, update_where
 from strata.operators.keys import with_surrogate_keys
 
 OPEN_END = "9999-12-31"
@@ -49,22 +50,17 @@ def split_current(dim: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def expire(rows: DataFrame, flag: Column, batch_date: _dt.date, now: _dt.datetime) -> DataFrame:
     """Close the rows where ``flag`` holds; leave the others unchanged."""
-    return rows.withColumns({
-        "Is_Current": F.when(flag, F.lit(False)).otherwise(F.col("Is_Current")),
-        "Effective_To": F.when(flag, date_literal(batch_date)).otherwise(F.col("Effective_To")),
-        "Updated_At": F.when(flag, timestamp_literal(now)).otherwise(F.col("Updated_At")),
-    })
+    return update_where(rows, flag, {"Is_Current": F.lit(False), "Effective_To": date_literal(batch_date),
+                                     "Updated_At": timestamp_literal(now)})
 
 
 def new_versions(rows: DataFrame, columns: list[str], batch_date: _dt.date,
                  now: _dt.datetime) -> DataFrame:
     """Open versions for ``rows``: their ``columns`` plus the default version columns."""
     ts = timestamp_literal(now)
-    return rows.select(*[F.col(c) for c in columns],
-                       date_literal(batch_date).alias("Effective_From"),
-                       date_literal(OPEN_END).alias("Effective_To"),
-                       F.lit(True).alias("Is_Current"),
-                       ts.alias("Created_At"), ts.alias("Updated_At"))
+    return column_defaults(rows.select(*columns), {
+        "Effective_From": date_literal(batch_date), "Effective_To": date_literal(OPEN_END),
+        "Is_Current": F.lit(True), "Created_At": ts, "Updated_At": ts})
 
 
 def append_versions(kept: DataFrame, inserted: DataFrame, sk: str, dim: DataFrame) -> DataFrame:

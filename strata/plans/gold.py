@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.parse import PLAIN_NUMBER, date_literal, plain_decimal, strict_date, timestamp_literal
+from strata.operators.columns import update_where
 from strata.operators.constraints import Constraints, constraint_check as check_tables, require_rules
 from strata.operators.keys import with_surrogate_keys
 from strata.operators.lookups import lookup_insert, lookup_insert_composite
@@ -300,7 +301,7 @@ def licensee_rename_demo(spark: SparkSession, data_dir: str, run_date: _dt.date
                                          "Effective_From date, Effective_To date")
     op, lic = pick[0]["OperatorCode"], pick[0]["lic"]
     hit = (F.col("OperatorCode") == F.lit(op)) & (F.col("LicenseeCode") == F.lit(lic))
-    renamed = staged.withColumn("LicenseeCode", F.when(hit, F.lit("NEWCO")).otherwise(F.col("LicenseeCode")))
+    renamed = update_where(staged, hit, {"LicenseeCode": F.lit("NEWCO")})
     dim = M.gold_inputs(spark, data_dir)["operators"]
     merged = write_gold(merge_operators(dim, renamed, day, now), "operators", gold_path(root, "operators", day))
     return (merged.filter((F.col("OperatorCode") == F.lit(op)) & F.col("LicenseeCode").isin(lic, "NEWCO"))

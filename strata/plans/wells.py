@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.parse import date_literal, plain_decimal, strict_date, timestamp_literal
 from strata.functions.text import clean_key, null_or_blank, sentinel_to_null, text_length
+from strata.operators.columns import typed_mapping
 from strata.plans import model as M
 from strata.session import fresh_dir
 from strata.sources.catalog import day_suffix, register_table
@@ -232,7 +233,8 @@ def stage_silver(spark: SparkSession, silver_path: str, staging_path: str) -> Da
     ``IngestionDate`` carried through. Strings are not truncated here.
     """
     silver = recursive_scan(spark, silver_path, M.SILVER_SCHEMA)
-    replace_folder(silver.select(*M.STAGING_WELL_SCHEMA.names), staging_path)
+    mapping = {c: c for c in M.STAGING_WELL_SCHEMA.names}
+    replace_folder(typed_mapping(silver, mapping, M.STAGING_WELL_SCHEMA), staging_path)
     return spark.read.schema(M.STAGING_WELL_SCHEMA).parquet(staging_path)
 
 
