@@ -30,8 +30,14 @@ def land_by_day(df: DataFrame, root: str, name: str, order_by: list[str] | None
 
 
 def stream_days(spark: SparkSession, root: str, name: str, schema: StructType,
-                files_per_trigger: int = 1) -> DataFrame:
-    """A stream over ``<root>/<name>/run_date=D`` folders, with ``run_date`` from the path."""
+                files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over ``<root>/<name>/run_date=D`` folders, with ``run_date`` from the path.
+
+    ``files_per_trigger`` caps the files of one micro-batch (Spark's own sizing
+    when None).
+    """
     full = StructType(list(schema.fields) + [StructField("run_date", DateType())])
-    return (spark.readStream.schema(full).option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", "*.parquet").parquet(f"{root}/{name}"))
+    reader = spark.readStream.schema(full).option("pathGlobFilter", "*.parquet")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(f"{root}/{name}")

@@ -45,14 +45,15 @@ def read_sink(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(full).parquet(f"{root}/{name}")
 
 
-def silver_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def silver_stream(spark: SparkSession, data_dir: str, root: str | None = None,
+                  files_per_trigger: int | None = 1000) -> DataFrame:
     """Land every extract day in order, stream it through the cleaning rules, return the silver sink.
 
     The quarantine sink is ``<root>/quarantine``.
     """
     root = root or fresh_dir(spark, "silver_stream")
     land_by_day(M.extracts(spark, data_dir).select(*M.BRONZE_WELL_COLUMNS, "run_date"), root, "bronze_well")
-    route_stream(stream_days(spark, root, "bronze_well", M.BRONZE_WELL_SCHEMA), root)
+    route_stream(stream_days(spark, root, "bronze_well", M.BRONZE_WELL_SCHEMA, files_per_trigger), root)
     return read_sink(spark, root, "silver").select(*M.SILVER_SCHEMA.names)
 
 
@@ -82,9 +83,10 @@ def current_counts(spark: SparkSession, root: str) -> DataFrame:
     return latest.select("run_date", "RejectReason", F.col("rejected").cast("long"))
 
 
-def reject_counts_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def reject_counts_stream(spark: SparkSession, data_dir: str, root: str | None = None,
+                         files_per_trigger: int | None = 1000) -> DataFrame:
     """Land every extract day in order and keep running reject counts over the stream."""
     root = root or fresh_dir(spark, "reject_counts_stream")
     land_by_day(M.extracts(spark, data_dir).select(*M.BRONZE_WELL_COLUMNS, "run_date"), root, "bronze_well")
-    count_rejects(stream_days(spark, root, "bronze_well", M.BRONZE_WELL_SCHEMA), root)
+    count_rejects(stream_days(spark, root, "bronze_well", M.BRONZE_WELL_SCHEMA, files_per_trigger), root)
     return current_counts(spark, root)

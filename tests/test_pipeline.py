@@ -150,10 +150,10 @@ def test_silver_stream_is_exactly_once_across_a_restart(spark, data_root, scratc
     ext = M.extracts(spark, data_dir).select(*M.BRONZE_WELL_COLUMNS, "run_date")
     days = M.run_dates(ext)
     land_by_day(ext.filter(F.col("run_date") <= F.lit(days[2])), scratch, "bronze_well")
-    route_stream(stream_days(spark, scratch, "bronze_well", M.BRONZE_WELL_SCHEMA), scratch)
-    route_stream(stream_days(spark, scratch, "bronze_well", M.BRONZE_WELL_SCHEMA), scratch)
+    route_stream(stream_days(spark, scratch, "bronze_well", M.BRONZE_WELL_SCHEMA, 1), scratch)
+    route_stream(stream_days(spark, scratch, "bronze_well", M.BRONZE_WELL_SCHEMA, 1), scratch)
     land_by_day(ext.filter(F.col("run_date") > F.lit(days[2])), scratch, "bronze_well")
-    route_stream(stream_days(spark, scratch, "bronze_well", M.BRONZE_WELL_SCHEMA), scratch)
+    route_stream(stream_days(spark, scratch, "bronze_well", M.BRONZE_WELL_SCHEMA, 1), scratch)
     silver = read_sink(spark, scratch, "silver").select(*M.SILVER_SCHEMA.names)
     assert canon(silver.collect()) == canon(wells.all_silver(spark, data_dir).drop("run_date").collect())
     assert read_sink(spark, scratch, "quarantine").count() == wells.all_quarantine(spark, data_dir).count()
@@ -192,3 +192,29 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, data_root, name):
 def test_day_filter_reaches_the_parquet_scan(spark, data_root):
     plan = wells.silver_clean(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(run_date), EqualTo(run_date," in plan
+
+
+def test_price_stream_restart_applies_each_day_once(spark, data_root, scratch):
+    from strata.streaming.prices import PAGE_SCHEMA, PriceApplier
+    data_dir = f"{data_root}/sf0.001"
+    resp = M.responses(spark, data_dir)
+    days = M.run_dates(resp)
+    root = f"{scratch}/stream"
+
+    def run():
+        applier = PriceApplier(spark, root, M.gold_inputs(spark, data_dir)["prices"], M.CRUDE_SERIES)
+        src = stream_days(spark, root, "bronze_price_pages", PAGE_SCHEMA, 1)
+        (src.writeStream.foreachBatch(applier).option("checkpointLocation", f"{root}/_checkpoints/prices")
+         .trigger(availableNow=True).start().awaitTermination())
+        return applier
+    land_by_day(resp.filter(F.col("run_date") <= F.lit(days[2])), root, "bronze_price_pages",
+                order_by=["fetched_at"], files_per_day=1)
+    run()
+    land_by_day(resp.filter(F.col("run_date") > F.lit(days[2])), root, "bronze_price_pages",
+                order_by=["fetched_at"], files_per_day=1)
+    applier = run()
+    applier.apply_complete(final=True)
+    log = replay.replay_log(spark, root, "prices").collect()
+    assert sorted(r.run_date for r in log) == days
+    replayed = replay.price_upsert_replay(spark, data_dir, root=f"{scratch}/replay")
+    assert rows_without_keys(applier.state()) == rows_without_keys(replayed)
