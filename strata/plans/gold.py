@@ -9,7 +9,6 @@ goes to a new dated folder so the state being read is never overwritten.
 from __future__ import annotations
 
 import datetime as _dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from strata.operators.lookups import lookup_insert, lookup_insert_composite
 from strata.operators.scd2 import scd2_attributes, scd2_membership
 from strata.operators.upsert import BatchRejected, batch_faults, upsert
 from strata.plans import model as M
+from strata.plans.parallel import run_all
 from strata.plans.prices import flatten_responses, latest_observations_of
 from strata.plans.wells import silver_for_day
 from strata.session import fresh_dir
@@ -94,8 +94,12 @@ def typed_prices(staged_prices: DataFrame) -> DataFrame:
 
 
 def upsert_prices(fact: DataFrame, staged_prices: DataFrame, now: _dt.datetime) -> DataFrame:
-    """Next ``Fact_OilPrice``; raises :class:`BatchRejected` when the batch cannot be taken."""
-    typed = typed_prices(staged_prices)
+    """Next ``Fact_OilPrice``; raises :class:`BatchRejected` when the batch cannot be taken.
+
+    The typed batch (a few thousand rows at most) is checkpointed once, so the
+    response pages behind it are parsed once for the check, the keys and the write.
+    """
+    typed = typed_prices(staged_prices).checkpoint(eager=True)
     faults = batch_faults(typed, {"PriceDate": F.col("PriceDate"), "OilPrice_USD": F.col("OilPrice_USD")},
                           "PriceDate")
     if faults:
@@ -147,12 +151,9 @@ def refresh_gold(state: dict[str, DataFrame], staged: DataFrame, staged_prices:
             new, status = plans[table](), "applied"
         return write_gold(new, table, gold_path(root, table, day)), status
 
-    # The six plans are independent; submitting them from separate threads lets
-    # Spark schedule their (often small) stages side by side.
+    # The six plans are independent, so they run side by side.
     tables = list(plans) + ["prices"]
-    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        results = dict(zip(tables, pool.map(run, tables)))
-    return {t: results[t] for t in tables}
+    return run_all({t: (lambda t=t: run(t)) for t in tables})
 
 
 def staging_checks(staged: DataFrame, state: dict[str, DataFrame]) -> DataFrame:
@@ -261,9 +262,12 @@ def gold_refresh(spark: SparkSession, data_dir: str, run_date: _dt.date | str |
     Returns one row per table with its row count after the load and its status.
     """
     root = root or fresh_dir(spark, "gold_refresh")
-    staged, day, now = _staged(spark, data_dir, run_date)
+    silver, day = silver_for_day(spark, data_dir, run_date)
+    staging = f"{root}/staging/silver_wells"
+    replace_folder(silver.select(*M.STAGING_WELL_SCHEMA.names), staging)
+    staged = spark.read.schema(M.STAGING_WELL_SCHEMA).parquet(staging)
     out = refresh_gold(M.gold_inputs(spark, data_dir), staged, staged_prices_for(spark, data_dir, day),
-                       day, now, root, mode)
+                       day, M.clock(day), root, mode)
     return summary(spark, out, day)
 
 

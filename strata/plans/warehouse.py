@@ -20,7 +20,6 @@ as after one clean run; later days are then re-run in order.
 from __future__ import annotations
 
 import datetime as _dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 from strata.functions.parse import date_literal
 from strata.plans import model as M
 from strata.plans import progress
+from strata.plans.parallel import run_all
 from strata.plans.gold import gold_path, refresh_gold, reload_snapshot, summary
 from strata.plans.prices import flatten_responses, lake_prices, latest_observations_of
 from strata.plans.reports import trend
@@ -135,10 +135,8 @@ def archive_gold(gold: dict[str, DataFrame], root: str, day: _dt.date) -> dict[s
         "vw_well_market_trend": lambda: export_table(trend(snap, gold["prices"], gold["operators"], day=day),
                                                      root, "vw_well_market_trend", day),
     }
-    # The exports are independent small jobs; separate threads let them run side by side.
-    with ThreadPoolExecutor(max_workers=len(exports)) as pool:
-        futures = {name: pool.submit(fn) for name, fn in exports.items()}
-        return {name: f.result() for name, f in futures.items()}
+    # The exports are independent small jobs and run side by side.
+    return run_all(exports)
 
 
 def load_day(spark: SparkSession, data_dir: str, root: str, day: _dt.date, series: str = M.CRUDE_SERIES,
@@ -146,20 +144,26 @@ def load_day(spark: SparkSession, data_dir: str, root: str, day: _dt.date, serie
     """One full daily load of ``day`` into ``root``; returns (run_date, table_name, row_count, status)."""
     now = M.clock(day)
     ext = M.extracts(spark, data_dir).filter(F.col("run_date") == date_literal(day))
-    land_dated(ext.select(*M.BRONZE_WELL_COLUMNS), root, "bronze_well", day)
     pages = M.responses(spark, data_dir).filter(F.col("run_date") == date_literal(day))
-    land_dated(pages, root, "bronze_price_pages", day)
+    run_all({"wells": lambda: land_dated(ext.select(*M.BRONZE_WELL_COLUMNS), root, "bronze_well", day),
+             "pages": lambda: land_dated(pages, root, "bronze_price_pages", day)})
     bronze_wells = dated_scan(spark, root, "bronze_well", day, M.BRONZE_WELL_SCHEMA)
-    landed_pages = dated_scan(spark, root, "bronze_price_pages", day, RESPONSE_SCHEMA)
-    flat = flatten_responses(landed_pages)
-    series_rows = flat.filter(F.col("series_id") == F.lit(series))
-    land_dated(series_rows.select(*M.BRONZE_PRICE_FIELDS), root, "bronze_price", day)
-    silver_path, _ = clean_day(spark, bronze_wells, day, root)
-    bronze_prices = dated_scan(spark, root, "bronze_price", day, M.BRONZE_PRICE_SCHEMA)
-    land_dated(lake_prices(bronze_prices, now), root, "lake_price", day)
-    staged = stage_silver(spark, silver_path, f"{root}/staging/silver_wells")
+    flat = flatten_responses(dated_scan(spark, root, "bronze_price_pages", day, RESPONSE_SCHEMA))
     staged_prices_path = f"{root}/staging/oil_price"
-    replace_folder(latest_observations_of(flat, day, series, now), staged_prices_path)
+
+    def price_branch() -> None:
+        series_rows = flat.filter(F.col("series_id") == F.lit(series))
+        land_dated(series_rows.select(*M.BRONZE_PRICE_FIELDS), root, "bronze_price", day)
+        bronze_prices = dated_scan(spark, root, "bronze_price", day, M.BRONZE_PRICE_SCHEMA)
+        run_all({"lake": lambda: land_dated(lake_prices(bronze_prices, now), root, "lake_price", day),
+                 "staging": lambda: replace_folder(latest_observations_of(flat, day, series, now),
+                                                   staged_prices_path)})
+
+    def well_branch() -> DataFrame:
+        silver_path, _ = clean_day(spark, bronze_wells, day, root)
+        return stage_silver(spark, silver_path, f"{root}/staging/silver_wells")
+
+    staged = run_all({"wells": well_branch, "prices": price_branch})["wells"]
     staged_prices = spark.read.schema(M.STAGING_PRICE_SCHEMA).parquet(staged_prices_path)
     out = refresh_gold(prior_state(spark, data_dir, root, day), staged, staged_prices, day, now, root, mode)
     archive_gold({t: df for t, (df, _) in out.items()}, root, day)

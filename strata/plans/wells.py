@@ -27,6 +27,7 @@ from strata.functions.parse import date_literal, plain_decimal, strict_date, tim
 from strata.functions.text import clean_key, null_or_blank, sentinel_to_null, text_length
 from strata.operators.columns import typed_mapping
 from strata.plans import model as M
+from strata.plans.parallel import run_all
 from strata.session import fresh_dir
 from strata.sources.catalog import day_suffix, register_table
 from strata.sources.files import (dated_path, dated_scan, land_dated, recursive_scan,
@@ -208,8 +209,9 @@ def clean_day(spark: SparkSession, bronze: DataFrame, day: _dt.date, root: str,
     now = timestamp_literal(M.clock(day))
     silver_path = dated_path(root, "silver_well", day)
     quarantine_path = dated_path(root, "quarantine_well", day)
-    replace_folder(clean_wells(bronze, date_literal(day), now), silver_path)
-    replace_folder(quarantine_wells(bronze, now, exhaustive=exhaustive), quarantine_path)
+    run_all({"silver": lambda: replace_folder(clean_wells(bronze, date_literal(day), now), silver_path),
+             "quarantine": lambda: replace_folder(quarantine_wells(bronze, now, exhaustive=exhaustive),
+                                                  quarantine_path)})
     register_table(spark, f"silver_wells_{day_suffix(day)}", silver_path)
     register_table(spark, f"quarantine_wells_{day_suffix(day)}", quarantine_path)
     return silver_path, quarantine_path
