@@ -27,21 +27,32 @@ def identified(ext: DataFrame) -> DataFrame:
     return ext.filter(~null_or_blank("UWI_DISPLAY_FORMAT")).withColumn("well_id", _well_id())
 
 
+def next_day(days: list) -> Column:
+    """The run date after ``run_date``, as a literal map over the (few) run dates present.
+
+    A map lookup instead of a join keeps the extract rows from ever being
+    broadcast or shuffled just to find their successor day.
+    """
+    pairs = [F.lit(x) for a, b in zip(days, days[1:]) for x in (a, b)]
+    if not pairs:
+        return F.lit(None).cast("date")
+    return F.element_at(F.create_map(*pairs), F.col("run_date"))
+
+
 def sided(spark: SparkSession, ext: DataFrame, tuples: DataFrame, keys: list[str]) -> DataFrame:
     """For each comparison day ``d`` and ``keys``, which side each distinct tuple is on.
 
     ``tuples`` has ``run_date``, ``keys`` and a column ``t``. A tuple of day x counts
     as "current" for d = x and as "previous" for d = the day after x; ``side`` is
     1 (current only), 2 (previous only) or 3 (both). The first day is never a
-    comparison day.
+    comparison day. Repeats need no distinct first: the grouped OR folds them,
+    partially on the map side.
     """
     days = M.run_dates(ext)
     first = days[0] if days else None
-    pairs = spark.createDataFrame(list(zip(days, days[1:] + [None])), "run_date date, next_run_date date")
-    distinct = tuples.select("run_date", *keys, "t").distinct()
-    cur = distinct.withColumn("d", F.col("run_date")).withColumn("side", F.lit(1))
-    prev = (distinct.join(pairs, "run_date")
-            .select("run_date", *keys, "t", F.col("next_run_date").alias("d"), F.lit(2).alias("side")))
+    rows = tuples.select("run_date", *keys, "t")
+    cur = rows.withColumn("d", F.col("run_date")).withColumn("side", F.lit(1))
+    prev = rows.withColumn("d", next_day(days)).withColumn("side", F.lit(2))
     both = cur.unionByName(prev).filter(F.col("d").isNotNull() & (F.col("d") > F.lit(first)))
     return both.groupBy("d", *keys, "t").agg(F.bit_or("side").alias("side"))
 
@@ -93,19 +104,20 @@ def extract_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = identified(ext)
     full = rows.select("run_date", "well_id", F.struct(*M.BRONZE_WELL_COLUMNS).alias("t"))
     full_sides = sided(spark, ext, full, ["well_id"])
-    # A tracked tuple is on a side when some full row carrying it is, so its side is
-    # the OR of those rows' sides: derived from the full-row result, not a second pass.
-    tracked_sides = (full_sides.groupBy("d", "well_id", F.struct(
-        F.col("t.OPERATOR_CODE"), F.col("t.WELL_STAT_CODE"), F.col("t.MODE_SHORT_DESC")).alias("tt"))
-        .agg(F.bit_or("side").alias("side")))
-    f = (full_sides.groupBy("d", "well_id")
-         .agg(F.count_if(F.col("side") != 2).alias("on_day"), F.count_if(F.col("side") != 1).alias("on_prev"),
-              F.count_if(F.col("side") != 3).alias("full_diff")))
-    t = tracked_sides.groupBy("d", "well_id").agg(F.count_if(F.col("side") != 3).alias("tracked_diff"))
+    # One chain of partial aggregations: full rows -> tracked tuples -> wells. A tracked
+    # tuple is on a side when some full row carrying it is, so its side is the OR of
+    # those rows' sides; the full-row counts ride along and are summed per well.
+    tracked = F.struct(F.col("t.OPERATOR_CODE"), F.col("t.WELL_STAT_CODE"), F.col("t.MODE_SHORT_DESC"))
+    per_tracked = full_sides.groupBy("d", "well_id", tracked.alias("tt")).agg(
+        F.bit_or("side").alias("tside"),
+        F.count_if(F.col("side") != 2).alias("on_day"), F.count_if(F.col("side") != 1).alias("on_prev"),
+        F.count_if(F.col("side") != 3).alias("full_diff"))
+    per_well = per_tracked.groupBy("d", "well_id").agg(
+        F.sum("on_day").alias("on_day"), F.sum("on_prev").alias("on_prev"), F.sum("full_diff").alias("full_diff"),
+        F.count_if(F.col("tside") != 3).alias("tracked_diff"))
     kind = (F.when(F.col("on_prev") == 0, "new").when(F.col("on_day") == 0, "missing")
             .when(F.col("tracked_diff") > 0, "tracked").when(F.col("full_diff") > 0, "untracked"))
-    return (f.join(t, ["d", "well_id"])
-            .select(F.col("d").alias("run_date"), "well_id", kind.alias("change_type"))
+    return (per_well.select(F.col("d").alias("run_date"), "well_id", kind.alias("change_type"))
             .filter(F.col("change_type").isNotNull()))
 
 

@@ -9,6 +9,7 @@ goes to a new dated folder so the state being read is never overwritten.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -272,14 +273,11 @@ def gold_refresh(spark: SparkSession, data_dir: str, run_date: _dt.date | str |
 
 
 def summary(spark: SparkSession, out: dict[str, tuple[DataFrame, str]], day: _dt.date) -> DataFrame:
-    """(run_date, table_name, row_count, status) for the tables of one load."""
-    rows = [(day, t, s) for t, (_, s) in out.items()]
-    labels = spark.createDataFrame(rows, "run_date date, table_name string, status string")
-    counts = None
-    for t, (df, _) in out.items():
-        c = df.agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
-        counts = c if counts is None else counts.unionByName(c)
-    return labels.join(counts, "table_name").select("run_date", "table_name", "row_count", "status")
+    """(run_date, table_name, row_count, status) for the tables of one load: a union of counts."""
+    parts = [df.agg(date_literal(day).alias("run_date"), F.lit(t).alias("table_name"),
+                    F.count(F.lit(1)).alias("row_count"), F.lit(status).alias("status"))
+             for t, (df, status) in out.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def constraint_check(spark: SparkSession, data_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
