@@ -191,3 +191,16 @@ def wells_licensed_by_month(spark: SparkSession, data_dir: str,
     silver, _ = silver_for_day(spark, data_dir, run_date, latest=True)
     return licensed_by_month(silver)
 
+
+def field_depth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run date and field: distinct wells, mean and maximum depth over every silver day.
+
+    Follows how drilling deepens field by field as the registry grows; NULL fields
+    form their own group and wells without a depth count but add no depth.
+    """
+    silver = all_silver(spark, data_dir)
+    return silver.groupBy("run_date", "FieldCode").agg(
+        F.count_distinct(clean_key("WellID")).alias("wells"),
+        (F.sum("WellTotalDepth").cast("double") / F.count("WellTotalDepth")).alias("avg_depth"),
+        F.max("WellTotalDepth").alias("max_depth"))
+

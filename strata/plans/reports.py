@@ -84,10 +84,16 @@ def market_trend_asof(spark: SparkSession, data_dir: str, run_date: _dt.date | s
     return trend(*_snapshot_inputs(spark, data_dir, day), asof=True, day=day)
 
 
-def with_share(counts: DataFrame, count_col: str = "wells") -> DataFrame:
-    """Add ``share``: each row's count over the sum of all rows (a small aggregated frame)."""
-    total = F.sum(count_col).over(Window.partitionBy())
-    return counts.withColumn("share", F.col(count_col).cast("double") / total)
+def with_share(counts: DataFrame, count_col: str = "wells", total: int | None = None) -> DataFrame:
+    """Add ``share``: each row's count over ``total`` (default the sum of all rows).
+
+    The total is one number, taken from the aggregated rows and added as a literal,
+    so no window gathers the groups in one task.
+    """
+    if total is None:
+        total = counts.agg(F.sum(count_col)).collect()[0][0] or 0
+    share = F.col(count_col).cast("double") / F.lit(total) if total else F.lit(None).cast("double")
+    return counts.withColumn("share", share)
 
 
 def active_wells(spark: SparkSession, data_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
@@ -147,8 +153,8 @@ def type_and_licence_mix(spark: SparkSession, data_dir: str, run_date: _dt.date
                            F.col("ModeDesc").alias("value2")).agg(F.count(F.lit(1)).alias("wells"))
     by_status = snap.groupBy(F.lit("licence_status").alias("breakdown"), F.col("LicenceStatus").alias("value1"),
                              F.lit(None).cast("string").alias("value2")).agg(F.count(F.lit(1)).alias("wells"))
-    total = F.sum("wells").over(Window.partitionBy("breakdown"))
-    return by_type.unionByName(by_status).withColumn("share", F.col("wells").cast("double") / total)
+    # Both breakdowns partition the same snapshot rows, so each has the same total.
+    return with_share(by_type.unionByName(by_status), total=snap.count())
 
 
 def multi_licensee(operators: DataFrame) -> DataFrame:
