@@ -23,6 +23,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.parquet.compression.codec": "snappy",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Spark removes checkpoint files itself once their frames are no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -51,18 +53,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     ``spark.checkpoint.dir`` wins. A local session without it gets a new private
     folder; any other session must be configured with a shared folder.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    current = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if context is None:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
+        return root.rstrip("/")
+    root = context.getConf().get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
     if not root:
         if current:
             root = current
-        elif spark.sparkContext.master.startswith("local"):
+        elif context.master.startswith("local"):
             root = tempfile.mkdtemp(prefix="strata-checkpoint-")
         else:
             raise RuntimeError(
                 "spark.checkpoint.dir must name a folder shared by all executors")
     if not current:
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
