@@ -1,10 +1,13 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Minimum-label propagation: every node starts with its own label and repeatedly
-takes the smallest label among itself and its neighbours until no label changes.
-Each round is a join and a grouped minimum (partially aggregated, so a node with
-very many edges does not concentrate work); the label table is checkpointed every
-round to keep lineage short, and the driver only sees the count of changed labels.
+Minimum-label propagation with pointer jumping: every node starts with its own
+label; each round it takes the smallest label among itself and its neighbours, and
+then the label of that label (a label is always a node of the same component, so
+jumping only shortens the way to the component's minimum). Jumping lets long
+chains converge in about log-diameter rounds instead of one hop per round. Each
+step is a join and a grouped minimum (partially aggregated, so a node with very
+many edges does not concentrate work); the label table is checkpointed every round
+to keep lineage short, and the driver only sees the count of changed labels.
 """
 
 from __future__ import annotations
@@ -25,7 +28,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     for _ in range(max_rounds):
         offered = both.join(labels.withColumnRenamed("node", "a"), "a").select(
             F.col("b").alias("node"), F.col("label"))
-        updated = (labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        spread = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        hop = spread.select(F.col("node").alias("label"), F.col("label").alias("__via"))
+        updated = (spread.join(hop, "label", "left")
+                   .select("node", F.least(F.col("label"), F.coalesce(F.col("__via"), F.col("label"))).alias("label"))
                    .checkpoint(eager=True))
         changed = (updated.join(labels.withColumnRenamed("label", "old"), "node")
                    .filter(F.col("label") != F.col("old")).count())

@@ -132,3 +132,13 @@ def test_connected_components_match_union_find(spark):
     got = {r.node: r.component for r in
            connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()}
     assert got == want
+
+
+def test_connected_components_on_a_long_chain(spark):
+    rnd = random.Random(6)
+    names = [f"C{i:04d}" for i in range(300)]
+    rnd.shuffle(names)
+    edges = [(a, b) for a, b in zip(names, names[1:])] + [("X1", "X2")]
+    got = {r.node: r.component for r in
+           connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()}
+    assert {got[n] for n in names} == {"C0000"} and got["X2"] == "X1" and len(got) == 302
