@@ -1,13 +1,12 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Minimum-label propagation with pointer jumping: every node starts with its own
-label; each round it takes the smallest label among itself and its neighbours, and
-then the label of that label (a label is always a node of the same component, so
-jumping only shortens the way to the component's minimum). Jumping lets long
-chains converge in about log-diameter rounds instead of one hop per round. Each
-step is a join and a grouped minimum (partially aggregated, so a node with very
-many edges does not concentrate work); the label table is checkpointed every round
-to keep lineage short, and the driver only sees the count of changed labels.
+Alternating large-star and small-star contraction: each step points nodes at the
+smallest id in a neighbourhood, so the graph turns into stars centred on each
+component's smallest node after a number of rounds polylogarithmic in its size
+(a chain no longer needs one round per hop). Every step is a grouped minimum
+(partially aggregated, so a node with very many edges does not concentrate work)
+and a join, and emits no more edges than it reads. The edge table is checkpointed
+every round to keep lineage short; the driver only sees counts of changed edges.
 """
 
 from __future__ import annotations
@@ -16,26 +15,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _neighbours(edges: DataFrame) -> DataFrame:
+    """Both directions of every edge, without self-loops or repeats, as (a, b)."""
+    return (edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+            .filter(F.col("a") != F.col("b")).distinct())
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of a node to the smallest node of its neighbourhood."""
+    nb = _neighbours(edges)
+    low = nb.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("m", "a"))
+    return (nb.join(low, "a").filter(F.col("b") > F.col("a"))
+            .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect a node and its smaller neighbours to the smallest of them."""
+    nb = _neighbours(edges).filter(F.col("b") < F.col("a"))
+    low = nb.groupBy("a").agg(F.min("b").alias("m"))
+    members = nb.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    centre = low.select(F.col("a"), F.col("m").alias("b"))
+    return members.unionByName(centre).filter(F.col("a") != F.col("b")).distinct()
+
+
+def _changed(new: DataFrame, old: DataFrame) -> int:
+    return new.join(old, ["a", "b"], "left_anti").count() + old.join(new, ["a", "b"], "left_anti").count()
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 1000) -> DataFrame:
+                         max_rounds: int = 200) -> DataFrame:
     """(node, component) for every node of ``edges``; component is the smallest node id."""
-    both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-            .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-            .filter(F.col("a").isNotNull() & F.col("b").isNotNull())
-            .distinct()).checkpoint(eager=True)
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint(eager=True)
+    clean = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
+        F.col("a").isNotNull() & F.col("b").isNotNull())
+    nodes = (clean.select(F.col("a").alias("node")).unionByName(clean.select(F.col("b").alias("node")))
+             .distinct().checkpoint(eager=True))
+    current = _neighbours(clean).filter(F.col("a") > F.col("b")).checkpoint(eager=True)
     for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "a"), "a").select(
-            F.col("b").alias("node"), F.col("label"))
-        spread = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        hop = spread.select(F.col("node").alias("label"), F.col("label").alias("__via"))
-        updated = (spread.join(hop, "label", "left")
-                   .select("node", F.least(F.col("label"), F.coalesce(F.col("__via"), F.col("label"))).alias("label"))
-                   .checkpoint(eager=True))
-        changed = (updated.join(labels.withColumnRenamed("label", "old"), "node")
-                   .filter(F.col("label") != F.col("old")).count())
-        labels = updated
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError("connected components did not converge")
+        updated = _small_star(_large_star(current)).checkpoint(eager=True)
+        if _changed(updated, current) == 0:
+            current = updated
+            break
+        current = updated
+    else:
+        raise RuntimeError("connected components did not converge")
+    centres = _neighbours(current).groupBy("a").agg(F.min("b").alias("m"))
+    return (nodes.join(centres, nodes["node"] == centres["a"], "left")
+            .select("node", F.least(F.coalesce(F.col("m"), F.col("node")), F.col("node")).alias("component")))
