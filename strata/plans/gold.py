@@ -157,7 +157,7 @@ def refresh_gold(state: dict[str, DataFrame], staged: DataFrame, staged_prices:
     return run_all({t: (lambda t=t: run(t)) for t in tables})
 
 
-def staging_checks(staged: DataFrame, state: dict[str, DataFrame]) -> DataFrame:
+def staging_constraint_report(staged: DataFrame, state: dict[str, DataFrame]) -> DataFrame:
     """Violation counts for staging lengths and the stored gold tables' declared rules."""
     tables = {
         "staging": (staged, Constraints(max_length=STAGING_LENGTHS)),
@@ -283,7 +283,7 @@ def summary(spark: SparkSession, out: dict[str, tuple[DataFrame, str]], day: _dt
 def constraint_check(spark: SparkSession, data_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
     """Violation counts of staging (one day's silver, default the earliest) and the stored gold tables."""
     staged, _, _ = _staged(spark, data_dir, run_date)
-    return staging_checks(staged, M.gold_inputs(spark, data_dir))
+    return staging_constraint_report(staged, M.gold_inputs(spark, data_dir))
 
 
 def licensee_rename_demo(spark: SparkSession, data_dir: str, run_date: _dt.date | str | None = None,
