@@ -212,8 +212,8 @@ def clean_day(spark: SparkSession, bronze: DataFrame, day: _dt.date, root: str,
     run_all({"silver": lambda: replace_folder(clean_wells(bronze, date_literal(day), now), silver_path),
              "quarantine": lambda: replace_folder(quarantine_wells(bronze, now, exhaustive=exhaustive),
                                                   quarantine_path)})
-    register_table(spark, f"silver_wells_{day_suffix(day)}", silver_path)
-    register_table(spark, f"quarantine_wells_{day_suffix(day)}", quarantine_path)
+    register_table(spark, f"silver_wells_{day_suffix(day)}", silver_path, M.SILVER_SCHEMA)
+    register_table(spark, f"quarantine_wells_{day_suffix(day)}", quarantine_path, M.QUARANTINE_SCHEMA)
     return silver_path, quarantine_path
 
 

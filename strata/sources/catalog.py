@@ -20,10 +20,16 @@ def day_suffix(run_date: _dt.date | str) -> str:
     return day.replace("-", "")
 
 
-def register_table(spark: SparkSession, name: str, path: str) -> None:
-    """Point the catalog name at the Parquet folder ``path``, replacing any earlier entry."""
+def register_table(spark: SparkSession, name: str, path: str, schema: StructType | None = None) -> None:
+    """Point the catalog name at the Parquet folder ``path``, replacing any earlier entry.
+
+    With a known ``schema`` the catalog does not infer one from the files.
+    """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    if schema is None:
+        spark.catalog.createTable(name, path=path, source="parquet")
+    else:
+        spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
 
 def ctas_replace(df: DataFrame, name: str, path: str) -> DataFrame:
