@@ -42,22 +42,18 @@ def _changed(new: DataFrame, old: DataFrame) -> int:
     return new.join(old, ["a", "b"], "left_anti").count() + old.join(new, ["a", "b"], "left_anti").count()
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) for every node of ``edges``; component is the smallest node id."""
     clean = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
         F.col("a").isNotNull() & F.col("b").isNotNull())
     nodes = (clean.select(F.col("a").alias("node")).unionByName(clean.select(F.col("b").alias("node")))
              .distinct().checkpoint(eager=True))
     current = _neighbours(clean).filter(F.col("a") > F.col("b")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         updated = _small_star(_large_star(current)).checkpoint(eager=True)
-        if _changed(updated, current) == 0:
-            current = updated
-            break
+        changed = _changed(updated, current) > 0
         current = updated
-    else:
-        raise RuntimeError("connected components did not converge")
     centres = _neighbours(current).groupBy("a").agg(F.min("b").alias("m"))
     return (nodes.join(centres, nodes["node"] == centres["a"], "left")
             .select("node", F.least(F.coalesce(F.col("m"), F.col("node")), F.col("node")).alias("component")))
