@@ -63,7 +63,7 @@ def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         maps = []
         for positions in batch["dropped"]:
             at = np.asarray(positions.values)
-            keep = np.ones(int(at.max()) + 1, dtype=bool)
+            keep = np.ones(8 * (int(at.max()) // 8 + 1), dtype=bool)  # whole bytes: padding would read as dropped
             keep[at] = False
             maps.append(zlib.compress(np.packbits(keep).tobytes()))
         yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["version"], pa.array(maps, pa.binary())], ["doc_id", "version", "keep"])
