@@ -25,11 +25,12 @@ from strata.operators.graph import connected_components
 SHINGLE_WORDS = 5
 #: Two documents are linked from this percentage of common shingles on.
 SIMILARITY = 75
-#: Minwise tokens that paths can choose from, and sketch bits.
+#: Minwise tokens that paths can choose from, and sketch bits, held as bigints.
 TOKENS = 128
-SKETCH_BITS = 256
-#: Sketches of linked sets differ in 32 bits on average; 56 is 4.5 standard deviations more.
-MAX_DIFFERENT_BITS = 56
+SKETCH_BITS = 1024
+SKETCH = [f"bits{k}" for k in range(SKETCH_BITS // 64)]
+#: Sketches of sets at the threshold differ in an eighth of their bits; 4 standard deviations are added.
+MAX_DIFFERENT_BITS = 170
 #: Independent trees and the level at which sets are first compared. A pair at the threshold
 #: shares a node there with probability 0.42 a tree, and is missed by all trees in 1 of 10**6 cases.
 TREES = 24
@@ -40,6 +41,8 @@ LEVELS = 2
 NODE_LIMIT = 64
 #: Ids of up to this many documents, 16 bytes each, are broadcast to pick their texts.
 BROADCAST_IDS = 1_000_000
+#: Full shingle sets of up to this many bytes together are broadcast to confirm pairs.
+BROADCAST_SET_BYTES = 8 << 20
 
 _MIX = np.random.default_rng(11).integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
 _MINWISE = np.random.default_rng(12).integers(1, 2**32, SKETCH_BITS, dtype=np.uint32) | np.uint32(1)
@@ -62,8 +65,8 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
 def _minwise(shingles: np.ndarray) -> np.ndarray:
     """The smallest hash of the set under each of the minwise functions, spread over 32 bits."""
     x, low = (shingles >> np.uint64(32)).astype(np.uint32), None
-    for start in range(0, len(x), 4096):
-        part = (x[start:start + 4096, None] * _MINWISE).min(axis=0)
+    for start in range(0, len(x), 64):
+        part = (x[start:start + 64, None] * _MINWISE).min(axis=0)
         low = part if low is None else np.minimum(low, part)
     return (mixed(low.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
@@ -75,7 +78,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for s in shingle_sets(part["text"]):
                 sizes.append(len(s))
                 if not len(s):
-                    keys.append(None), tokens.append(None), bits.append([None] * 4)
+                    keys.append(None), tokens.append(None), bits.append([None] * len(SKETCH))
                     continue
                 low = _minwise(s)
                 keys.append(np.array([s.sum(), mixed(s).sum()], dtype=np.uint64).tobytes())
@@ -83,8 +86,8 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bits.append(np.packbits((low & np.uint32(1)).astype(bool)).view(np.int64).tolist())
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(tokens, pa.binary()),
-                 *[pa.array([b[k] for b in bits], pa.int64()) for k in range(4)]],
-                ["doc_id", "n_shingles", "key", "tokens", "bits0", "bits1", "bits2", "bits3"])
+                 *[pa.array(column, pa.int64()) for column in zip(*bits)]],
+                ["doc_id", "n_shingles", "key", "tokens", *SKETCH])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,12 +141,11 @@ def _proposed(live: DataFrame, sets: DataFrame) -> DataFrame:
     In a node with few sets outside the main group these are compared with all sets; in any
     other only the centre of the main group is.
     """
-    bits = [f"bits{k}" for k in range(4)]
-    rows = live.join(sets.select("id", *bits), "id")
+    rows = live.join(sets.select("id", *SKETCH), "id")
     asked = F.when(F.col("outside") <= NODE_LIMIT, F.col("group") != F.col("main")).otherwise(F.col("id") == F.col("centre"))
-    asking = rows.filter(asked).groupBy("node").agg(F.collect_list(F.struct("id", "group", *bits)).alias("asking"))
+    asking = rows.filter(asked).groupBy("node").agg(F.collect_list(F.struct("id", "group", *SKETCH)).alias("asking"))
     near = F.filter("asking", lambda q: (q["group"] != F.col("group")) & (
-        sum(F.bit_count(q[b].bitwiseXOR(F.col(b))) for b in bits) <= MAX_DIFFERENT_BITS))
+        sum(F.bit_count(q[b].bitwiseXOR(F.col(b))) for b in SKETCH) <= MAX_DIFFERENT_BITS))
     return (rows.join(asking, "node").select("id", F.explode(near).alias("q"))
             .select(F.least("id", "q.id").alias("a"), F.greatest("id", "q.id").alias("b")).distinct())
 
@@ -156,6 +158,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     kind = texts.schema["doc_id"].dataType
     full = materialise(texts.join(wanted, "doc_id", "left_semi").mapInArrow(
         _full_sets, T.StructType([T.StructField("doc_id", kind), T.StructField("shingles", T.ArrayType(T.LongType(), False))])))
+    if (full.agg(F.sum(8 * F.size("shingles"))).first()[0] or 0) <= BROADCAST_SET_BYTES:
+        full = F.broadcast(full)
     common = F.size(F.array_intersect("x", "y"))
     return (pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
@@ -177,10 +181,10 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = texts.schema["doc_id"].dataType
     fields = [("doc_id", kind), ("n_shingles", T.LongType()), ("key", T.BinaryType()), ("tokens", T.BinaryType()),
-              *[(f"bits{k}", T.LongType()) for k in range(4)]]
+              *[(name, T.LongType()) for name in SKETCH]]
     summaries = materialise(texts.mapInArrow(_summaries, T.StructType([T.StructField(*f) for f in fields])))
     sets = materialise(summaries.filter("key IS NOT NULL AND doc_id IS NOT NULL").groupBy("key").agg(
-        F.min("doc_id").alias("id"), *[F.first(c).alias(c) for c in ("tokens", "bits0", "bits1", "bits2", "bits3")]))
+        F.min("doc_id").alias("id"), *[F.first(c).alias(c) for c in ("tokens", *SKETCH)]))
     same = summaries.select("doc_id", "key").join(sets.select("key", "id"), "key").filter("doc_id != id").select(
         F.col("id").alias("a"), F.col("doc_id").alias("b"))
     asked = links = groups = None
