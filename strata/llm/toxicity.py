@@ -60,12 +60,14 @@ def fit(texts: list[str], labels: list[int], seed: int = 5) -> ToxicityModel:
     docs, y, spread = [], np.array(labels, dtype=np.int64), np.zeros(2**BITS, dtype=np.int64)
     for part in chunks(pa.record_batch([pa.array(texts, pa.string())], ["text"]), "text"):
         buckets, starts = _features(part["text"])
-        for a, b in zip(starts[:-1], starts[1:]):
-            ids, n = np.unique(buckets[a:b], return_counts=True)
-            spread[ids] += 1
-            docs.append((ids.astype(np.int32), (n / max(b - a, 1)).astype(np.float32)))
+        counted = [np.unique(buckets[a:b], return_counts=True) for a, b in zip(starts[:-1], starts[1:])]
+        # One array per part: many small ones would hold on to the driver's memory after the fit.
+        ids = np.concatenate([i for i, _ in counted]).astype(np.int32)
+        share = np.concatenate([n / max(n.sum(), 1) for _, n in counted]).astype(np.float32)
+        spread += np.bincount(ids, minlength=2**BITS)
+        ends = np.cumsum([len(i) for i, _ in counted])
+        docs += zip(np.split(ids, ends[:-1]), np.split(share, ends[:-1]))
     common = spread >= min(MIN_DOCS, len(docs) // 10)
-    docs = [(ids[common[ids]], share[common[ids]]) for ids, share in docs]
     embeddings = rng.normal(0, 0.1, (2**BITS, DIMENSIONS)).astype(np.float32)
     embeddings[~common] = 0
     softmax = rng.normal(0, 1, (DIMENSIONS, 2)).astype(np.float32)
@@ -74,6 +76,8 @@ def fit(texts: list[str], labels: list[int], seed: int = 5) -> ToxicityModel:
         rate = 1 - epoch / EPOCHS
         for k in rng.permutation(len(docs)):
             ids, share = docs[k]
+            chosen = common[ids]
+            ids, share = ids[chosen], share[chosen]
             hidden = share @ embeddings[ids]
             logits = hidden @ softmax + bias
             error = np.exp(logits - logits.max())
