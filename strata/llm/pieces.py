@@ -28,7 +28,7 @@ MODEL = "piece_bpe_32k.model"
 #: Stands for a blank inside pieces.
 BLANK = "▁"
 #: Encoded words kept per worker, and the longest word worth keeping.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 250_000
 CACHE_LENGTH = 40
 
 _UNIT = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
