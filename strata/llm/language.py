@@ -71,6 +71,8 @@ class LanguageModel:
 def fit(texts: list[str], labels: list[str]) -> LanguageModel:
     """Count character runs per language; a script counts from one word in a hundred on."""
     languages = sorted(set(labels))
+    if not languages:
+        return LanguageModel([], np.zeros((len(RUNS), 2**BITS + 1, 0), dtype=np.float32), np.zeros(0, dtype=np.uint8))
     counts = np.full((len(RUNS), 2**BITS + 1, len(languages)), 0.5)
     scripts = np.zeros(len(languages), dtype=np.uint8)
     for k, language in enumerate(languages):
