@@ -8,14 +8,15 @@ parsed with an explicit format. Failures give NULL, never an error.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal: optional sign, digits, optional point followed by digits.
-PLAIN_SIGNED_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_SIGNED_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # A plain decimal with an optional minus sign only (service prices).
-PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -34,8 +35,12 @@ def plain_decimal(c: str | Column, pattern: str = PLAIN_SIGNED_NUMBER,
 
 
 def strict_date(c: str | Column, fmt: str) -> Column:
-    """The trimmed text parsed with ``fmt``; NULL when impossible or malformed."""
-    return F.try_to_date(F.trim(_col(c)), fmt)
+    """The trimmed text parsed with ``fmt``; NULL when impossible or malformed.
+
+    Every letter of ``fmt`` stands for one digit, so signs and longer years do not parse.
+    """
+    text = F.trim(_col(c))
+    return F.when(text.rlike("^" + re.sub("[a-zA-Z]", "[0-9]", fmt) + r"\z"), F.try_to_date(text, fmt))
 
 
 def timestamp_literal(value: _dt.datetime | _dt.date | str) -> Column:

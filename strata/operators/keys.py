@@ -9,7 +9,7 @@ per partition, the only thing that reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,16 +30,14 @@ def with_surrogate_keys(rows: DataFrame, sk: str, base: int | None = None,
     rows_by_part = stats.collect()
     if base is None:
         base = next(r["n"] for r in rows_by_part if r["pid"] == -1)
-    counts = sorted((r["pid"], r["n"]) for r in rows_by_part if r["pid"] != -1)
-    offsets: list[Column] = []
-    running = 0
-    for part, n in counts:
-        offsets += [F.lit(part), F.lit(running)]
-        running += n
-    if not offsets:
+    counts = {r["pid"]: r["n"] for r in rows_by_part if r["pid"] != -1}
+    before = [0]
+    for part in range(max(counts, default=-1)):
+        before.append(before[-1] + counts.get(part, 0))
+    if not counts:
         return fixed.select(F.lit(None).cast("long").alias(sk), *fixed.columns) if first \
             else fixed.withColumn(sk, F.lit(None).cast("long"))
-    offset = F.element_at(F.create_map(*offsets), pid)
+    offset = F.get(F.lit(before), pid).cast("long")
     index = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
     key = (F.lit(base).cast("long") + offset + index + F.lit(1)).alias(sk)
     if first:

@@ -84,12 +84,13 @@ def corporate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operators grouped into families linked through shared licensees (connected components).
 
     Nodes are codes; an operator and a licensee with the same text are one node.
-    ``group_id`` is the smallest current operator code of the component.
+    ``group_id`` is the smallest current operator code of the component. Operators
+    without any current licensee are in no family and left out.
     """
     cur = _ops(spark, data_dir).filter(F.col("Is_Current"))
     linked = cur.filter(F.col("LicenseeCode").isNotNull())
     comp = connected_components(linked, "OperatorCode", "LicenseeCode")
-    operators = cur.select("OperatorCode").distinct()
+    operators = linked.select("OperatorCode").distinct()
     labelled = operators.join(comp, operators["OperatorCode"] == comp["node"], "left").select(
         "OperatorCode", F.coalesce(F.col("component"), F.col("OperatorCode")).alias("component"))
     groups = labelled.groupBy("component").agg(F.min("OperatorCode").alias("group_id"),

@@ -39,21 +39,25 @@ def next_day(days: list) -> Column:
     return F.element_at(F.create_map(*pairs), F.col("run_date"))
 
 
-def sided(spark: SparkSession, ext: DataFrame, tuples: DataFrame, keys: list[str]) -> DataFrame:
+def sided(spark: SparkSession, ext: DataFrame, tuples: DataFrame, keys: list[str], colocate: bool = False) -> DataFrame:
     """For each comparison day ``d`` and ``keys``, which side each distinct tuple is on.
 
     ``tuples`` has ``run_date``, ``keys`` and a column ``t``. A tuple of day x counts
     as "current" for d = x and as "previous" for d = the day after x; ``side`` is
     1 (current only), 2 (previous only) or 3 (both). The first day is never a
     comparison day. Repeats need no distinct first: the grouped OR folds them,
-    partially on the map side.
+    partially on the map side. ``colocate`` shuffles by day and ``keys`` first, so that
+    later aggregations by them need no shuffle of their own; for keys without hot values.
     """
     days = M.run_dates(ext)
     first = days[0] if days else None
     rows = tuples.select("run_date", *keys, "t")
-    cur = rows.withColumn("d", F.col("run_date")).withColumn("side", F.lit(1))
-    prev = rows.withColumn("d", next_day(days)).withColumn("side", F.lit(2))
-    both = cur.unionByName(prev).filter(F.col("d").isNotNull() & (F.col("d") > F.lit(first)))
+    compared = F.explode(F.array(F.struct(F.col("run_date").alias("d"), F.lit(1).alias("side")),
+                                 F.struct(next_day(days).alias("d"), F.lit(2).alias("side"))))
+    both = (rows.select(*keys, "t", compared.alias("c")).select("c.*", *keys, "t")
+            .filter(F.col("d").isNotNull() & (F.col("d") > F.lit(first))))
+    if colocate:
+        both = both.repartition("d", *keys)
     return both.groupBy("d", *keys, "t").agg(F.bit_or("side").alias("side"))
 
 
@@ -70,12 +74,16 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
                          gap.alias("gap_rows"), (gap == 0).alias("balanced"))
 
 
+def reject_reason(ext: DataFrame) -> Column:
+    """The first rule that a row fails, NULL if none."""
+    r = well_rules(ext)
+    return (F.when(r["NULL_UWI"], "NULL_UWI").when(r["INVALID_DATE"], "INVALID_DATE")
+            .when(r["NEGATIVE_DEPTH"], "NEGATIVE_DEPTH"))
+
+
 def reject_counts(ext: DataFrame) -> DataFrame:
     """Quarantined rows per (run_date, RejectReason) that occurs."""
-    r = well_rules(ext)
-    reason = F.when(r["NULL_UWI"], "NULL_UWI").when(r["INVALID_DATE"], "INVALID_DATE") \
-        .when(r["NEGATIVE_DEPTH"], "NEGATIVE_DEPTH")
-    return (ext.select("run_date", reason.alias("RejectReason"))
+    return (ext.select("run_date", reject_reason(ext).alias("RejectReason"))
             .filter(F.col("RejectReason").isNotNull())
             .groupBy("run_date", "RejectReason").agg(F.count(F.lit(1)).alias("rejected")))
 
@@ -87,7 +95,8 @@ def daily_quarantine_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_well_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well ids seen more than once in one extract, with how many distinct versions they have."""
-    ext = identified(M.extracts(spark, data_dir))
+    # One shuffle: rows that meet by well also meet by well and content.
+    ext = identified(M.extracts(spark, data_dir)).repartition("run_date", "well_id")
     versions = ext.groupBy("run_date", "well_id", *M.BRONZE_WELL_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return (versions.groupBy("run_date", "well_id")
             .agg(F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
@@ -103,7 +112,7 @@ def extract_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     ext = M.extracts(spark, data_dir)
     rows = identified(ext)
     full = rows.select("run_date", "well_id", F.struct(*M.BRONZE_WELL_COLUMNS).alias("t"))
-    full_sides = sided(spark, ext, full, ["well_id"])
+    full_sides = sided(spark, ext, full, ["well_id"], colocate=True)
     # One chain of partial aggregations: full rows -> tracked tuples -> wells. A tracked
     # tuple is on a side when some full row carrying it is, so its side is the OR of
     # those rows' sides; the full-row counts ride along and are summed per well.
@@ -138,13 +147,13 @@ def operator_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
          .groupBy("run_date", "OPERATOR_CODE").agg(F.count(F.lit(1)).alias("w")))
     day = w.groupBy("run_date").agg(
         F.count(F.lit(1)).alias("operators"), F.sum("w").alias("total"),
-        F.sum(F.col("w") * F.col("w")).alias("w2"),
+        F.sum(F.col("w").cast("double") * F.col("w")).alias("w2"),
         F.min(F.struct((-F.col("w")).alias("nw"), F.col("OPERATOR_CODE").alias("op"))).alias("top"))
     total = F.col("total").cast("double")
     return day.select("run_date", F.col("operators").cast("long"),
                       F.col("top.op").alias("top_operator"),
                       (-F.col("top.nw") / total).alias("top_share"),
-                      (F.col("w2").cast("double") / (total * total)).alias("hhi"))
+                      (F.col("w2") / (total * total)).alias("hhi"))
 
 
 def drilling_lag_by_operator(spark: SparkSession, data_dir: str,

@@ -23,8 +23,6 @@ from strata.sources.files import dated_scan, land_dated
 from strata.sources.json_pages import json_flatten
 
 PAGE_COLUMNS = ["response_id", "run_date", "series_id", "page", "fetched_at"]
-# The number of newest observations the staging load requests from the service.
-STAGING_OBSERVATIONS = 5000
 
 
 def flatten_responses(responses: DataFrame) -> DataFrame:
@@ -53,18 +51,9 @@ def series_day(flat: DataFrame, run_date: _dt.date, series: str) -> DataFrame:
     return flat.filter((F.col("run_date") == date_literal(run_date)) & (F.col("series_id") == F.lit(series)))
 
 
-def latest_observations_of(flat: DataFrame, run_date: _dt.date, series: str, now: _dt.datetime,
-                           n: int = STAGING_OBSERVATIONS) -> DataFrame:
-    """The staging rows of one run and series: its newest ``n`` records by period.
-
-    The limit is the request's own size (a top-n, evaluated as a distributed
-    take-ordered). Ties are broken by fetch time, response and position so the
-    cut is deterministic.
-    """
-    day = series_day(flat, run_date, series)
-    top = day.orderBy(F.col("period").desc_nulls_last(), F.col("fetched_at").desc(),
-                      F.col("response_id"), F.col("position")).limit(n)
-    return top.select(*M.BRONZE_PRICE_FIELDS, timestamp_literal(now).alias("IngestionDate"))
+def latest_observations_of(flat: DataFrame, run_date: _dt.date, series: str, now: _dt.datetime) -> DataFrame:
+    """The staging rows of one run and series: every record that the run fetched."""
+    return series_day(flat, run_date, series).select(*M.BRONZE_PRICE_FIELDS, timestamp_literal(now).alias("IngestionDate"))
 
 
 def lake_prices(bronze: DataFrame, now: _dt.datetime) -> DataFrame:
@@ -90,10 +79,10 @@ def price_json_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_observations(spark: SparkSession, data_dir: str, run_date: _dt.date | str | None = None,
-                        series: str = M.CRUDE_SERIES, n: int = STAGING_OBSERVATIONS) -> DataFrame:
-    """Staging price rows of one run (default the latest) and series: the newest ``n`` records."""
+                        series: str = M.CRUDE_SERIES) -> DataFrame:
+    """Staging price rows of one run (default the latest) and series."""
     resp, day = _pick(spark, data_dir, run_date)
-    return latest_observations_of(flatten_responses(resp), day, series, M.clock(day), n)
+    return latest_observations_of(flatten_responses(resp), day, series, M.clock(day))
 
 
 def price_fetch_land(spark: SparkSession, data_dir: str, run_date: _dt.date | str | None = None,

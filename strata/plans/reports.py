@@ -18,7 +18,7 @@ from strata.functions.parse import date_literal
 from strata.functions.text import clean_key, null_or_blank
 from strata.operators.asof import asof_lookup
 from strata.plans import model as M
-from strata.plans.extracts import reject_counts
+from strata.plans.extracts import reject_reason
 from strata.plans.gold import snapshot_of, staged_prices_for
 from strata.plans.wells import silver_for_day
 
@@ -173,19 +173,15 @@ def multi_licensee_operators(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily quality figures: rows ingested, rejects by reason, multi-licensee operator share."""
     ext = M.extracts(spark, data_dir)
-    ingested = ext.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows_ingested"))
-    rejects = (reject_counts(ext).groupBy("run_date").pivot("RejectReason", ["NULL_UWI", "INVALID_DATE",
-                                                                              "NEGATIVE_DEPTH"])
-               .agg(F.sum("rejected")))
+    ingested = ext.withColumn("reason", reject_reason(ext)).groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("rows_ingested"),
+        *[F.count_if(F.col("reason") == name).alias(name.lower()) for name in ("NULL_UWI", "INVALID_DATE", "NEGATIVE_DEPTH")])
     operators = M.table(spark, data_dir, "operator_versions")
     n_ops = operators.filter(F.col("Is_Current")).agg(F.count_distinct("OperatorCode")).collect()[0][0]
     n_multi = multi_licensee(operators).count()
     share = n_multi / n_ops if n_ops else None
-    return (ingested.join(rejects, "run_date", "left")
-            .select("run_date", "rows_ingested",
-                    F.coalesce(F.col("NULL_UWI"), F.lit(0)).cast("long").alias("null_uwi"),
-                    F.coalesce(F.col("INVALID_DATE"), F.lit(0)).cast("long").alias("invalid_date"),
-                    F.coalesce(F.col("NEGATIVE_DEPTH"), F.lit(0)).cast("long").alias("negative_depth"),
+    return (ingested
+            .select("run_date", "rows_ingested", "null_uwi", "invalid_date", "negative_depth",
                     F.lit(n_ops).cast("long").alias("operators"),
                     F.lit(n_multi).cast("long").alias("multi_licensee_operators"),
                     F.lit(share).cast("double").alias("multi_licensee_share")))
@@ -197,22 +193,21 @@ def row_count_audit(spark: SparkSession, data_dir: str, run_date: _dt.date | str
     silver, day = silver_for_day(spark, data_dir, run_date, latest=True)
     gold = M.gold_inputs(spark, data_dir)
     ops, wells = gold["operators"], gold["wells"]
+    rows, current = F.count(F.lit(1)), F.count_if(F.col("Is_Current"))
+    # Every source is read once, whatever the number of counts taken from it.
     parts = [
-        ("staging.Silver_Wells", silver, None),
-        ("staging.OilPrice", staged_prices_for(spark, data_dir, day, series), None),
-        ("gold.Dim_Operator (Total)", ops, None),
-        ("gold.Dim_Operator (Current)", ops, F.col("Is_Current")),
-        ("gold.Dim_Operator (Expired)", ops, ~F.col("Is_Current")),
-        ("gold.Dim_Well (Total)", wells, None),
-        ("gold.Dim_Well (Current)", wells, F.col("Is_Current")),
-        ("gold.Dim_LicenceStatus", gold["statuses"], None),
-        ("gold.Dim_WellType", gold["types"], None),
-        ("gold.Fact_OilPrice", gold["prices"], None),
-        ("gold.Fact_WellSnapshot", silver.filter(F.col("WellID").isNotNull()), None),
+        (silver, {"staging.Silver_Wells": rows, "gold.Fact_WellSnapshot": F.count("WellID")}),
+        (staged_prices_for(spark, data_dir, day, series), {"staging.OilPrice": rows}),
+        (ops, {"gold.Dim_Operator (Total)": rows, "gold.Dim_Operator (Current)": current,
+               "gold.Dim_Operator (Expired)": F.count_if(~F.col("Is_Current"))}),
+        (wells, {"gold.Dim_Well (Total)": rows, "gold.Dim_Well (Current)": current}),
+        (gold["statuses"], {"gold.Dim_LicenceStatus": rows}),
+        (gold["types"], {"gold.Dim_WellType": rows}),
+        (gold["prices"], {"gold.Fact_OilPrice": rows}),
     ]
     out = None
-    for label, df, cond in parts:
-        n = F.count(F.lit(1)) if cond is None else F.count_if(cond)
-        one = df.agg(F.lit(label).alias("TableName"), n.cast("long").alias("RowCount"))
+    for df, counts in parts:
+        named = F.array(*[F.struct(F.lit(label).alias("TableName"), n.cast("long").alias("RowCount")) for label, n in counts.items()])
+        one = df.agg(named.alias("counts")).select(F.inline("counts"))
         out = one if out is None else out.unionByName(one)
     return out

@@ -10,7 +10,7 @@ reach(node, label) AS (
     SELECT e.b, r.label FROM reach r JOIN edges e ON e.a = r.node
 ),
 comp AS (SELECT node, min(label) AS component FROM reach GROUP BY node),
-ops AS (SELECT DISTINCT OperatorCode FROM cur),
+ops AS (SELECT DISTINCT OperatorCode FROM cur WHERE LicenseeCode IS NOT NULL),
 labelled AS (SELECT o.OperatorCode, coalesce(c.component, o.OperatorCode) AS component
              FROM ops o LEFT JOIN comp c ON c.node = o.OperatorCode),
 groups AS (SELECT component, min(OperatorCode) AS group_id, count(*) AS group_operators FROM labelled GROUP BY component)

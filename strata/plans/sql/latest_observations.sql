@@ -1,4 +1,4 @@
--- The newest 5000 records of the crude series in the latest run.
+-- All records of the crude series in the latest run.
 WITH pages AS (SELECT * FROM price_responses WHERE status_code = 200 AND json_valid(body)),
 flat AS (
     SELECT response_id, run_date, series_id, page, fetched_at, position,
@@ -22,7 +22,5 @@ latest AS (
     SELECT period, value, "series-description", "product-name", units,
            CAST(run_date AS TIMESTAMP) + INTERVAL 1 HOUR AS IngestionDate
     FROM flat WHERE run_date = (SELECT max(run_date) FROM price_responses) AND series_id = 'RCSP0001'
-    ORDER BY period DESC NULLS LAST, fetched_at DESC, response_id, position
-    LIMIT 5000
 )
 SELECT * FROM latest

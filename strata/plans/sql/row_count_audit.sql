@@ -44,7 +44,6 @@ latest AS (
            CAST(run_date AS TIMESTAMP) + INTERVAL 1 HOUR AS IngestionDate
     FROM flat WHERE run_date = (SELECT max(run_date) FROM well_extracts) AND series_id = 'RCSP0001'
     ORDER BY period DESC NULLS LAST, fetched_at DESC, response_id, position
-    LIMIT 5000
 )
 SELECT 'staging.Silver_Wells' AS TableName, count(*) AS RowCount FROM silver
 UNION ALL SELECT 'staging.OilPrice', count(*) FROM latest

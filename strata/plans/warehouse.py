@@ -58,16 +58,24 @@ MODEL_INPUTS = {"gold.Dim_Operator": "operator_versions", "gold.Dim_Well": "well
 
 MARKET_TREND_VIEW = """
 CREATE OR REPLACE VIEW {gold}.vw_WellMarketTrend AS
-SELECT ws.SnapshotDate,
-       op.OilPrice_USD AS LatestOilPrice_USD,
-       dop.OperatorCode,
-       COUNT(DISTINCT ws.WellID) AS TotalWells,
-       CAST(SUM(ws.WellTotalDepth) AS DOUBLE) / COUNT(ws.WellTotalDepth) AS AvgWellDepth
-FROM {gold}.Fact_WellSnapshot ws
-LEFT JOIN {gold}.Fact_OilPrice op ON op.PriceDate = ws.SnapshotDate
-LEFT JOIN (SELECT DISTINCT OperatorCode FROM {gold}.Dim_Operator WHERE Is_Current) dop
-       ON dop.OperatorCode = ws.OperatorCode
-GROUP BY ws.SnapshotDate, op.OilPrice_USD, dop.OperatorCode
+WITH known AS (
+    SELECT rtrim(OperatorCode) AS code, min(OperatorCode) AS OperatorCode
+    FROM {gold}.Dim_Operator WHERE Is_Current GROUP BY 1
+), daily AS (
+    SELECT SnapshotDate, rtrim(OperatorCode) AS code, count(DISTINCT WellID) AS TotalWells,
+           CAST(sum(WellTotalDepth) AS DOUBLE) AS depth, count(WellTotalDepth) AS measured
+    FROM {gold}.Fact_WellSnapshot
+    WHERE rtrim(OperatorCode) IN (SELECT code FROM known)
+    GROUP BY 1, 2
+    UNION ALL
+    SELECT SnapshotDate, NULL, count(DISTINCT WellID), CAST(sum(WellTotalDepth) AS DOUBLE), count(WellTotalDepth)
+    FROM {gold}.Fact_WellSnapshot s
+    WHERE NOT EXISTS (SELECT 1 FROM known WHERE known.code = rtrim(s.OperatorCode))
+    GROUP BY 1
+)
+SELECT SnapshotDate, OilPrice_USD AS LatestOilPrice_USD, OperatorCode, TotalWells,
+       depth / nullif(measured, 0) AS AvgWellDepth
+FROM daily LEFT JOIN known USING (code) LEFT JOIN {gold}.Fact_OilPrice ON PriceDate = SnapshotDate
 """
 
 
@@ -139,9 +147,36 @@ def archive_gold(gold: dict[str, DataFrame], root: str, day: _dt.date) -> dict[s
     return run_all(exports)
 
 
+def publish_gold(spark: SparkSession, root: str, day: _dt.date, prefix: str = "") -> None:
+    """Let the catalog's gold tables, where they were created over ``root``, show the load of ``day``."""
+    for name, (schema, folder) in MODEL_TABLES.items():
+        table = f"{prefix}{name}"
+        if not name.startswith("gold.") or not spark.catalog.tableExists(table):
+            continue
+        place = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name = 'Location'").first()["data_type"]
+        if f"{root.rstrip('/')}/gold/" in place:
+            register_table(spark, table, gold_path(root, folder.split("/")[1], day), schema)
+
+
 def load_day(spark: SparkSession, data_dir: str, root: str, day: _dt.date, series: str = M.CRUDE_SERIES,
-             mode: str = "parent") -> DataFrame:
-    """One full daily load of ``day`` into ``root``; returns (run_date, table_name, row_count, status)."""
+             mode: str = "parent", prefix: str = "") -> DataFrame:
+    """One full daily load of ``day`` into ``root``; returns (run_date, table_name, row_count, status).
+
+    Days loaded after ``day`` rest on the state that this load replaces. They are logged as
+    stale first, so no later load starts from them, and a load reloads stale days before it.
+    """
+    log = f"{root}/_loads"
+    done = progress.finished_days(spark, log)
+    for later in sorted(d for d, status in done.items() if d > day and status == "applied"):
+        progress.record(spark, log, later, "stale", f"{day} is loaded again")
+    for earlier in sorted(d for d, status in done.items() if d < day and status == "stale"):
+        _load(spark, data_dir, root, earlier, series, mode)
+    result = _load(spark, data_dir, root, day, series, mode)
+    publish_gold(spark, root, day, prefix)
+    return result
+
+
+def _load(spark: SparkSession, data_dir: str, root: str, day: _dt.date, series: str, mode: str) -> DataFrame:
     now = M.clock(day)
     ext = M.extracts(spark, data_dir).filter(F.col("run_date") == date_literal(day))
     pages = M.responses(spark, data_dir).filter(F.col("run_date") == date_literal(day))
@@ -192,16 +227,16 @@ def rerun(spark: SparkSession, data_dir: str, root: str, day: _dt.date,
 
 def daily_load_rerun(spark: SparkSession, data_dir: str, run_date: _dt.date | str | None = None,
                      root: str | None = None, series: str = M.CRUDE_SERIES) -> DataFrame:
-    """Load a day (default the earliest), load the next one, then re-run the first.
+    """Load a day (default the earliest) and every later one, then re-run the first.
 
-    The re-run replaces the first day's folders and reloads the later day from the
-    re-run state, so the warehouse ends as after one clean run of both days. Returns
+    The re-run replaces the first day's folders and reloads the later days from the
+    re-run state, so the warehouse ends as after one clean run of all days. Returns
     the summary of the last load.
     """
     root = root or fresh_dir(spark, "daily_load_rerun")
     ext = M.extracts(spark, data_dir)
     day = M.pick_day(ext, run_date, latest=False)
-    later = [d for d in M.run_dates(ext) if d > day][:1]
+    later = [d for d in M.run_dates(ext) if d > day]
     for d in [day] + later:
         load_day(spark, data_dir, root, d, series)
     return rerun(spark, data_dir, root, day, series)

@@ -22,6 +22,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.parse import date_literal, plain_decimal, strict_date, timestamp_literal
 from strata.functions.text import clean_key, null_or_blank, sentinel_to_null, text_length
@@ -264,4 +265,5 @@ def silver_backfill(spark: SparkSession, data_dir: str, root: str | None = None)
     for df, name in ((silver, "silver_well"), (quarantine, "quarantine_well")):
         (df.sortWithinPartitions("run_date").write.mode("overwrite")
          .partitionBy("run_date").parquet(f"{root}/{name}"))
-    return spark.read.parquet(f"{root}/silver_well").select(*M.SILVER_SCHEMA.names)
+    stored = T.StructType([*M.SILVER_SCHEMA.fields, T.StructField("run_date", T.DateType())])
+    return spark.read.schema(stored).parquet(f"{root}/silver_well").select(*M.SILVER_SCHEMA.names)

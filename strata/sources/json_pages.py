@@ -13,11 +13,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 
 def records_schema(fields: list[str]) -> StructType:
-    """Schema of ``{"response": {"data": [{field: text, ...}]}}`` with every field as text.
-
-    Numbers in the JSON are kept as their literal text, so ``87.03`` and ``"87.03"``
-    read the same.
-    """
+    """Schema of ``{"response": {"data": [{field: text, ...}]}}`` with every field as text."""
     record = StructType([StructField(f, StringType()) for f in fields])
     return StructType([StructField("response", StructType([
         StructField("data", ArrayType(record))]))])
@@ -29,10 +25,19 @@ def json_flatten(pages: DataFrame, body_col: str, fields: list[str],
 
     ``keep`` names page columns carried onto each row; ``position_col`` is the
     element's index within its page (0 = first, the newest for date-sorted pages).
+    Fields come as text, so ``87.03`` and ``"87.03"`` read the same. A number that
+    ``from_json`` would write with an exponent is taken from the body as a variant,
+    which keeps it exact.
     """
     keep = keep or []
     parsed = F.from_json(F.col(body_col), records_schema(fields), {"mode": "PERMISSIVE"})
-    exploded = pages.select(*keep, F.posexplode(parsed["response"]["data"]).alias(position_col, "rec"))
+    exact = F.try_variant_get(F.try_parse_json(F.col(body_col)), "$.response.data", "array<variant>")
+    both = F.arrays_zip(parsed["response"]["data"].alias("text"), F.coalesce(exact, F.array().cast("array<variant>")).alias("exact"))
+    exploded = pages.select(*keep, F.posexplode(both).alias(position_col, "both")).select(
+        *keep, position_col, F.col("both.text").alias("rec"), F.col("both.exact").alias("exact"))
     cols: list[Column] = [F.col(c) for c in keep] + [F.col(position_col)]
-    cols += [F.col("rec").getField(f).alias(f) for f in fields]
+    for f in fields:
+        text = F.col("rec").getField(f)
+        whole = F.try_variant_get(F.col("exact"), f"$['{f}']", "string")
+        cols.append(F.when(text.rlike(r"^-?[0-9.]+E-?[0-9]+\z"), F.coalesce(whole, text)).otherwise(text).alias(f))
     return exploded.select(*cols)

@@ -62,11 +62,11 @@ def test_absent_operator_stays_current(spark):
 
 
 def test_licensee_rename_expires_old_and_opens_new(spark):
-    dim = operator_dim(spark, [(7, "0Z5F0", "0HE90", D0, OPEN, True)])
+    dim = operator_dim(spark, [(7, "OPX1", "LIC1", D0, OPEN, True)])
     for mode in ("parent", "pair"):
-        rows = merge_operators(dim, staged_pairs(spark, [("0Z5F0", "NEWCO")]), D1, ts(D1), mode).collect()
+        rows = merge_operators(dim, staged_pairs(spark, [("OPX1", "NEWCO")]), D1, ts(D1), mode).collect()
         got = sorted((r.LicenseeCode, r.Is_Current, r.Effective_From, r.Effective_To, r.Operator_SK) for r in rows)
-        assert got == [("0HE90", False, D0, D1, 7), ("NEWCO", True, D1, OPEN, 8)]
+        assert got == [("LIC1", False, D0, D1, 7), ("NEWCO", True, D1, OPEN, 8)]
 
 
 def test_trailing_spaces_do_not_make_a_new_pair(spark):

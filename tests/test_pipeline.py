@@ -47,13 +47,15 @@ def test_flatten_keeps_numbers_as_text_and_skips_bad_pages(spark):
     assert sorted(str(p.price_date) for p in points) == ["2026-10-29", "2026-10-30"]
 
 
-def test_latest_observations_is_the_newest_n(spark):
+def test_staging_takes_every_record_of_the_run(spark):
     d = _dt.date(2026, 11, 2)
     t = _dt.datetime(2026, 11, 2, 7)
-    recs = [record(f"2026-10-{i:02d}", str(i)) for i in range(1, 29)]
+    periods = [(_dt.date(2026, 10, 30) - _dt.timedelta(days=i)).isoformat() for i in range(5200)]
+    recs = [record(p, 12345678.5) for p in periods]
     flat = prices.flatten_responses(responses(spark, [(1, d, "S", 0, t, 200, page(recs))]))
-    top = prices.latest_observations_of(flat, d, "S", M.clock(d), n=5).collect()
-    assert [r.period for r in top] == [f"2026-10-{i:02d}" for i in range(28, 23, -1)]
+    staged = prices.latest_observations_of(flat, d, "S", M.clock(d)).collect()
+    assert sorted(r.period for r in staged) == sorted(periods)
+    assert {r.value for r in staged} == {"12345678.5"}
 
 
 def test_landing_a_day_twice_keeps_one_copy(spark, data_root, scratch):
@@ -218,3 +220,36 @@ def test_price_stream_restart_applies_each_day_once(spark, data_root, scratch):
     assert sorted(r.run_date for r in log) == days
     replayed = replay.price_upsert_replay(spark, data_dir, root=f"{scratch}/replay")
     assert rows_without_keys(applier.state()) == rows_without_keys(replayed)
+
+
+def test_numbers_in_responses_keep_their_digits(spark):
+    d, t = _dt.date(2026, 11, 2), _dt.datetime(2026, 11, 2, 7)
+    body = page([record("2026-10-30", 12345678.5), record("2026-10-29", 0.0005), record("2026-10-28", "0.0005")])
+    points = prices.parsed_points(prices.flatten_responses(responses(spark, [(1, d, "S", 0, t, 200, body)])))
+    assert sorted(str(p.price.normalize()) for p in points.collect()) == ["0.0005", "0.0005", "12345678.5"]
+
+
+def test_stopped_rerun_is_resumed_from_the_stale_day(spark, data_root, scratch, monkeypatch):
+    data_dir = f"{data_root}/sf0.001"
+    days = M.run_dates(M.extracts(spark, data_dir))[:3]
+    clean, stopped = f"{scratch}/clean", f"{scratch}/stopped"
+    for d in days:
+        warehouse.load_day(spark, data_dir, clean, d)
+    warehouse.load_day(spark, data_dir, stopped, days[0])
+    warehouse.load_day(spark, data_dir, stopped, days[1])
+    warehouse.load_day(spark, data_dir, stopped, days[0])  # the re-run ends here, before the second day
+    warehouse.load_day(spark, data_dir, stopped, days[2])
+    for d in days[1:]:
+        a, b = (spark.read.parquet(f"{root}/gold/wells/run_date={d}").drop("Well_SK") for root in (clean, stopped))
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_catalog_shows_the_loaded_day(spark, data_root, scratch):
+    data_dir = f"{data_root}/sf0.001"
+    warehouse.create_model(spark, data_dir, root=scratch, prefix="t9_")
+    day = M.run_dates(M.extracts(spark, data_dir))[0]
+    counts = {r.table_name: r.row_count for r in warehouse.load_day(spark, data_dir, scratch, day, prefix="t9_").collect()}
+    shown = [spark.table(f"t9_gold.{t}").count() for t in ("Dim_Operator", "Dim_Well", "Dim_LicenceStatus", "Dim_WellType", "Fact_OilPrice", "Fact_WellSnapshot")]
+    assert sorted(shown) == sorted(counts.values()) and min(shown) > 0
+    view = spark.table("t9_gold.vw_WellMarketTrend").collect()
+    assert view and {r.SnapshotDate for r in view} == {day}
