@@ -33,7 +33,7 @@ from strata.plans.prices import flatten_responses, lake_prices, latest_observati
 from strata.plans.reports import trend
 from strata.plans.wells import clean_day, silver_for_day, stage_silver
 from strata.session import fresh_dir
-from strata.sources.catalog import create_namespace, recreate_empty_table
+from strata.sources.catalog import create_namespace, recreate_empty_table, register_table
 from strata.sources.files import dated_path, dated_scan, land_dated, replace_folder
 from strata.operators.scd2 import split_current
 
