@@ -2,10 +2,10 @@
 
 Documents are sets of five-word shingles. Each distinct set walks down a number of
 independent trees: a node picks one of the set's minwise tokens, and sets with the same
-token go to the same child, so similar sets tend to stay together. Nodes with few sets left
-are compared exhaustively by sketch, larger ones first find the sets linked to their most
-central one and then branch on. Sketches only propose pairs; every link is confirmed on the
-full shingle sets.
+token go to the same child, so similar sets tend to stay together. Every node first finds the
+sets linked to its most central one. What is still apart then is compared exhaustively by
+sketch in nodes where few sets are, and branches on in others. Sketches only propose pairs;
+every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -132,17 +132,24 @@ def _live(frontier: DataFrame, first: bool) -> DataFrame:
         stats = (frontier.groupBy("node", "group").agg(F.count("*").alias("n"), F.min("id").alias("centre"))
                  .groupBy("node").agg(F.sum("n").alias("size"), F.max(F.struct("n", "group", "centre")).alias("main")))
     stats = stats.withColumn("outside", F.col("size") - F.col("main.n")).filter("outside > 0")
-    return materialise(frontier.join(stats.select("node", "outside", F.col("main.group").alias("main"), F.col("main.centre").alias("centre")), "node"))
+    return materialise(frontier.join(stats.select("node", "size", "outside", F.col("main.group").alias("main"), F.col("main.centre").alias("centre")), "node"))
 
 
-def _proposed(live: DataFrame, sets: DataFrame) -> DataFrame:
+def _grouped(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Rows of nodes as (node, id, group), with the group that each set belongs to by now."""
+    if groups is None:
+        return rows.select("node", "id", F.col("id").alias("group"))
+    return rows.join(groups, "id", "left").select("node", "id", F.coalesce("component", "id").alias("group"))
+
+
+def _proposed(live: DataFrame, sets: DataFrame, centres: bool) -> DataFrame:
     """Distinct pairs (a, b) of sets in different groups whose sketches are close.
 
-    In a node with few sets outside the main group these are compared with all sets; in any
-    other only the centre of the main group is.
+    With ``centres`` every node compares the centre of its main group with all its sets.
+    Otherwise nodes with few sets outside the main group compare these with all.
     """
-    rows = live.join(sets.select("id", *SKETCH), "id")
-    asked = F.when(F.col("outside") <= NODE_LIMIT, F.col("group") != F.col("main")).otherwise(F.col("id") == F.col("centre"))
+    rows = (live if centres else live.filter(F.col("outside") <= NODE_LIMIT)).join(sets.select("id", *SKETCH), "id")
+    asked = F.col("id") == F.col("centre") if centres else F.col("group") != F.col("main")
     asking = rows.filter(asked).groupBy("node").agg(F.collect_list(F.struct("id", "group", *SKETCH)).alias("asking"))
     near = F.filter("asking", lambda q: (q["group"] != F.col("group")) & (
         sum(F.bit_count(q[b].bitwiseXOR(F.col(b))) for b in SKETCH) <= MAX_DIFFERENT_BITS))
@@ -188,25 +195,23 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     same = summaries.select("doc_id", "key").join(sets.select("key", "id"), "key").filter("doc_id != id").select(
         F.col("id").alias("a"), F.col("doc_id").alias("b"))
     asked = links = groups = None
-    frontier, first = _first_nodes(sets), True
+    live = _live(_first_nodes(sets), first=True)
     while True:
-        live = _live(frontier, first)
-        pairs = _proposed(live, sets)
-        pairs = materialise(pairs if asked is None else pairs.join(asked, ["a", "b"], "left_anti"))
-        if not pairs.isEmpty():
-            asked = pairs if asked is None else asked.unionByName(pairs)
-            found = materialise(_confirmed(pairs, texts))
-            if not found.isEmpty():
-                links = found if links is None else links.unionByName(found)
-                groups = materialise(connected_components(links, "a", "b").withColumnRenamed("node", "id"))
+        for centres in (True, False):
+            pairs = _proposed(live, sets, centres)
+            pairs = materialise(pairs if asked is None else pairs.join(asked, ["a", "b"], "left_anti"))
+            if not pairs.isEmpty():
+                asked = pairs if asked is None else asked.unionByName(pairs)
+                found = materialise(_confirmed(pairs, texts))
+                if not found.isEmpty():
+                    links = found if links is None else links.unionByName(found)
+                    groups = materialise(connected_components(links, "a", "b").withColumnRenamed("node", "id"))
+            if centres:  # a node of two sets is settled by now, as is one whose sets all joined
+                live = _live(_grouped(live.filter("size > 2"), groups), first=False)
         open_rows = live.filter(F.col("outside") > NODE_LIMIT).select("node", "id")
         if open_rows.isEmpty():
             break
-        frontier, first = _branched(open_rows, sets), False
-        if groups is None:
-            frontier = frontier.withColumn("group", F.col("id"))
-        else:
-            frontier = frontier.join(groups, "id", "left").select("node", "id", F.coalesce("component", "id").alias("group"))
+        live = _live(_grouped(_branched(open_rows, sets), groups), first=False)
     repeated = materialise(same.join(summaries.groupBy("doc_id").agg(F.count_distinct("key").alias("n")).filter("n > 1")
                                      .select(F.col("doc_id").alias("b")), "b", "left_semi").select("a", "b"))
     if links is None or not repeated.isEmpty():
