@@ -86,7 +86,8 @@ def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     share fills several partitions; what happens at their borders is settled from one row
     per partition.
     """
-    lines = line_keys(_versions(docs, id_col, text_col).filter("doc_id IS NOT NULL"))
+    # Stored first, because finding the ranges would split all texts a second time.
+    lines = materialise(line_keys(_versions(docs, id_col, text_col).filter("doc_id IS NOT NULL")))
     ordered = lines.repartitionByRange("h1", "h2", "doc_id").sortWithinPartitions("h1", "h2", "doc_id", "version", "at")
     found = materialise(ordered.mapInArrow(_scan, T.StructType([*lines.schema.fields, T.StructField("kind", T.IntegerType())])))
     borders = found.filter(F.col("kind") != _DROPPED).groupBy("h1", "h2").agg(F.min("doc_id").alias("owner"))
