@@ -1,11 +1,9 @@
 """As-of lookup: the value of a dated series in force on each row's date.
 
-The heavy side is never windowed or broadcast blindly. Its distinct dates (at most
-one per calendar day) are resolved against the series by a running ``last``
-partitioned by year; a date with no earlier point in its own year takes the last
-point of the earlier years from a table of one row per year. The heavy side then
-meets the resolved dates in an ordinary equi-join, which adaptive execution
-broadcasts when the measured side is small.
+Only the series is worked on: each of its points is repeated for every day until the
+next one. That calendar has one row per day of the series' span, whatever the size of
+the other side, so Spark's own size check broadcasts it and the other side is neither
+shuffled nor read twice.
 """
 
 from __future__ import annotations
@@ -22,36 +20,18 @@ def asof_lookup(left: DataFrame, left_date: str, series: DataFrame, series_date:
     column holding the series date used. Rows with no such series row, or a NULL
     date, get NULLs.
     """
-    payload = F.struct(F.col(series_date).alias("__sd"), *[F.col(v) for v in values])
     points = series.filter(F.col(series_date).isNotNull()).select(
-        F.col(series_date).alias("__d"), F.year(series_date).alias("__y"),
-        F.lit(0).alias("__probe"), payload.alias("__v"))
-    payload_type = points.schema["__v"].dataType
-    probes = (left.select(F.col(left_date).alias("__d")).filter(F.col("__d").isNotNull()).distinct()
-              .select("__d", F.year("__d").alias("__y"), F.lit(1).alias("__probe"),
-                      F.lit(None).cast(payload_type).alias("__v")))
-    # Points sort before probes of the same date, so "on or before" includes the day.
-    running = Window.partitionBy("__y").orderBy("__d", "__probe").rowsBetween(Window.unboundedPreceding, 0)
-    resolved = (probes.unionByName(points)
-                .withColumn("__found", F.last("__v", ignorenulls=True).over(running))
-                .filter(F.col("__probe") == 1))
-    yearly = points.groupBy("__y").agg(F.max_by("__v", "__d").alias("__last"))
-    span = yearly.agg(F.min("__y").alias("lo"), F.max("__y").alias("hi")).collect()[0]
-    if span["lo"] is None:
-        best = resolved.select(F.col("__d").alias("__probe_date"), F.col("__found").alias("__best"))
-    else:
-        years = (yearly.sparkSession.range(span["lo"], span["hi"] + 2)
-                 .select(F.col("id").cast("int").alias("__y")))
-        carry = (years.join(yearly, "__y", "left")
-                 .withColumn("__carry", F.last("__last", ignorenulls=True).over(
-                     Window.orderBy("__y").rowsBetween(Window.unboundedPreceding, -1)))
-                 .select(F.col("__y").alias("__cy"), "__carry"))
-        capped = F.least(F.col("__y"), F.lit(span["hi"] + 1))
-        best = (resolved.join(carry, capped == F.col("__cy"), "left")
-                .select(F.col("__d").alias("__probe_date"),
-                        F.coalesce("__found", "__carry").alias("__best")))
+        F.col(series_date).alias("__from"),
+        F.struct(F.col(series_date).alias("__sd"), *[F.col(v) for v in values]).alias("__best"))
+    last_day = F.lit(points.agg(F.max("__from")).first()[0]).cast("date")
+    # One row per calendar day at most, so a single ordered window holds the series.
+    following = F.lead("__from").over(Window.orderBy("__from"))
+    calendar = (points.withColumn("__to", F.coalesce(F.date_sub(following, 1), F.col("__from")))
+                .filter(F.col("__to") >= F.col("__from"))
+                .select("__best", F.explode(F.sequence("__from", "__to")).alias("__day")))
+    # Dates after the series' end take its last point.
+    day = F.when(F.col(left_date) > last_day, last_day).otherwise(F.col(left_date))
     cols = [F.col("__best").getField(v).alias(v) for v in values]
     if matched_date:
         cols.append(F.col("__best").getField("__sd").alias(matched_date))
-    out = left.join(best, F.col(left_date) == F.col("__probe_date"), "left")
-    return out.select(*left.columns, *cols)
+    return left.join(calendar, day == F.col("__day"), "left").select(*[left[c] for c in left.columns], *cols)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.parse import PLAIN_NUMBER, date_literal, plain_decimal, strict_date, timestamp_literal
 from strata.operators.columns import update_where
-from strata.operators.constraints import Constraints, constraint_check as check_tables, require_rules
+from strata.operators.constraints import Constraints, constraint_check as check_tables, require_rules, require_valid
 from strata.operators.keys import with_surrogate_keys
 from strata.operators.lookups import lookup_insert, lookup_insert_composite
 from strata.operators.scd2 import scd2_attributes, scd2_membership
@@ -257,18 +257,22 @@ def oil_price_upsert(spark: SparkSession, data_dir: str, run_date: _dt.date | st
 
 
 def gold_refresh(spark: SparkSession, data_dir: str, run_date: _dt.date | str | None = None,
-                 mode: str = "parent", root: str | None = None) -> DataFrame:
+                 mode: str = "parent", root: str | None = None, strict: bool = False) -> DataFrame:
     """Refresh all six gold tables from one day's well and price batches (default the earliest day).
 
-    Returns one row per table with its row count after the load and its status.
+    Returns one row per table with its row count after the load and its status. With
+    ``strict`` no gold table is written if :func:`constraint_check` counts any violation,
+    staging lengths included; :class:`ConstraintViolation` then lists them.
     """
     root = root or fresh_dir(spark, "gold_refresh")
     silver, day = silver_for_day(spark, data_dir, run_date)
     staging = f"{root}/staging/silver_wells"
     replace_folder(silver.select(*M.STAGING_WELL_SCHEMA.names), staging)
     staged = spark.read.schema(M.STAGING_WELL_SCHEMA).parquet(staging)
-    out = refresh_gold(M.gold_inputs(spark, data_dir), staged, staged_prices_for(spark, data_dir, day),
-                       day, M.clock(day), root, mode)
+    state = M.gold_inputs(spark, data_dir)
+    if strict:
+        require_valid(staging_constraint_report(staged, state))
+    out = refresh_gold(state, staged, staged_prices_for(spark, data_dir, day), day, M.clock(day), root, mode)
     return summary(spark, out, day)
 
 

@@ -21,6 +21,7 @@ from strata.plans import model as M
 from strata.plans.extracts import reject_reason
 from strata.plans.gold import snapshot_of, staged_prices_for
 from strata.plans.wells import silver_for_day
+from strata.session import checkpoint_root
 
 
 def current_operator_codes(operators: DataFrame) -> DataFrame:
@@ -84,14 +85,17 @@ def market_trend_asof(spark: SparkSession, data_dir: str, run_date: _dt.date | s
     return trend(*_snapshot_inputs(spark, data_dir, day), asof=True, day=day)
 
 
-def with_share(counts: DataFrame, count_col: str = "wells", total: int | None = None) -> DataFrame:
-    """Add ``share``: each row's count over ``total`` (default the sum of all rows).
+def with_share(counts: DataFrame, count_col: str = "wells", breakdowns: int = 1) -> DataFrame:
+    """Add ``share``: each row's count over the number of rows counted.
 
-    The total is one number, taken from the aggregated rows and added as a literal,
-    so no window gathers the groups in one task.
+    The counts are stored first, so the total comes from them and not from a second
+    pass over the facts, and shares add up to 1 even if the facts change meanwhile.
+    The total is added as a literal, so no window gathers the groups in one task.
+    ``breakdowns`` says how often each row was counted.
     """
-    if total is None:
-        total = counts.agg(F.sum(count_col)).collect()[0][0] or 0
+    checkpoint_root(counts.sparkSession)
+    counts = counts.checkpoint()
+    total = (counts.agg(F.sum(count_col)).first()[0] or 0) // breakdowns
     share = F.col(count_col).cast("double") / F.lit(total) if total else F.lit(None).cast("double")
     return counts.withColumn("share", share)
 
@@ -149,12 +153,13 @@ def top_wells(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 def type_and_licence_mix(spark: SparkSession, data_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
     """Well counts and shares in the latest snapshot by fluid and mode, and by licence status."""
     snap = snapshot_of(spark, data_dir, run_date)
-    by_type = snap.groupBy(F.lit("fluid_mode").alias("breakdown"), F.col("FluidDesc").alias("value1"),
-                           F.col("ModeDesc").alias("value2")).agg(F.count(F.lit(1)).alias("wells"))
-    by_status = snap.groupBy(F.lit("licence_status").alias("breakdown"), F.col("LicenceStatus").alias("value1"),
-                             F.lit(None).cast("string").alias("value2")).agg(F.count(F.lit(1)).alias("wells"))
-    # Both breakdowns partition the same snapshot rows, so each has the same total.
-    return with_share(by_type.unionByName(by_status), total=snap.count())
+    entry = lambda name, value1, value2: F.struct(F.lit(name).alias("breakdown"), value1.alias("value1"), value2.alias("value2"))
+    # Every row enters both breakdowns, so the snapshot is read once.
+    entries = snap.select(F.inline(F.array(
+        entry("fluid_mode", F.col("FluidDesc"), F.col("ModeDesc")),
+        entry("licence_status", F.col("LicenceStatus"), F.lit(None).cast("string")))))
+    counts = entries.groupBy("breakdown", "value1", "value2").agg(F.count(F.lit(1)).alias("wells"))
+    return with_share(counts, breakdowns=2)
 
 
 def multi_licensee(operators: DataFrame) -> DataFrame:

@@ -91,13 +91,13 @@ class PriceApplier:
 
 
 def price_stream_upsert(spark: SparkSession, data_dir: str, series: str = M.CRUDE_SERIES,
-                        root: str | None = None, files_per_trigger: int | None = 1) -> DataFrame:
+                        root: str | None = None, files_per_trigger: int | None = 1000) -> DataFrame:
     """Land the responses day by day, stream them in fetch order and upsert each complete run date.
 
-    Each landed day is one file, so by default every micro-batch brings one day.
+    A micro-batch may hold a part of a day or several days; days are applied whole and in order.
     """
     root = root or fresh_dir(spark, "price_stream_upsert")
-    land_by_day(M.responses(spark, data_dir), root, "bronze_price_pages", order_by=["fetched_at"], files_per_day=1)
+    land_by_day(M.responses(spark, data_dir), root, "bronze_price_pages", order_by=["fetched_at"])
     applier = PriceApplier(spark, root, M.gold_inputs(spark, data_dir)["prices"], series)
     src = stream_days(spark, root, "bronze_price_pages", PAGE_SCHEMA, files_per_trigger)
     (src.writeStream.foreachBatch(applier).option("checkpointLocation", f"{root}/_checkpoints/prices")

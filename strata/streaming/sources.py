@@ -11,18 +11,14 @@ from strata.plans import model as M
 from strata.sources.files import land_dated
 
 
-def land_by_day(df: DataFrame, root: str, name: str, order_by: list[str] | None = None,
-                files_per_day: int | None = None) -> list:
+def land_by_day(df: DataFrame, root: str, name: str, order_by: list[str] | None = None) -> list:
     """Land each run date of ``df`` in its own folder, oldest first (arrival order).
 
-    ``files_per_day`` fixes the file count of a day (1 keeps one response set per
-    file); otherwise the day keeps its natural partitioning.
+    A day keeps its partitioning, so a large one is written by many tasks.
     """
     days = M.run_dates(df)
     for day in days:
         rows = df.filter(F.col("run_date") == date_literal(day)).drop("run_date")
-        if files_per_day:
-            rows = rows.coalesce(files_per_day)
         if order_by:
             rows = rows.sortWithinPartitions(*order_by)
         land_dated(rows, root, name, day)

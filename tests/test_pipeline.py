@@ -210,10 +210,10 @@ def test_price_stream_restart_applies_each_day_once(spark, data_root, scratch):
          .trigger(availableNow=True).start().awaitTermination())
         return applier
     land_by_day(resp.filter(F.col("run_date") <= F.lit(days[2])), root, "bronze_price_pages",
-                order_by=["fetched_at"], files_per_day=1)
+                order_by=["fetched_at"])
     run()
-    land_by_day(resp.filter(F.col("run_date") > F.lit(days[2])), root, "bronze_price_pages",
-                order_by=["fetched_at"], files_per_day=1)
+    land_by_day(resp.filter(F.col("run_date") > F.lit(days[2])).repartition(3), root, "bronze_price_pages",
+                order_by=["fetched_at"])
     applier = run()
     applier.apply_complete(final=True)
     log = replay.replay_log(spark, root, "prices").collect()
