@@ -37,8 +37,9 @@ TREES = 24
 FIRST_LEVEL = 3
 #: Levels that a large node branches before its sets are compared again.
 LEVELS = 2
-#: Sets outside its main group that a node may hold to be compared exhaustively.
-NODE_LIMIT = 64
+#: Sets outside its main group that a node may hold to be compared exhaustively. Branching instead
+#: would write the main group's sets again at every level, for about as many comparisons.
+NODE_LIMIT = 512
 #: Ids of up to this many documents, 16 bytes each, are broadcast to pick their texts.
 BROADCAST_IDS = 1_000_000
 #: Full shingle sets of up to this many bytes together are broadcast to confirm pairs.
