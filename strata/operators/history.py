@@ -121,3 +121,37 @@ def membership_changes(dim: DataFrame, parent: str, member: str,
             .agg(F.count_if(F.col("net") > 0).cast("long").alias("gained"),
                  F.count_if(F.col("net") < 0).cast("long").alias("lost"))
             .filter((F.col("gained") > 0) | (F.col("lost") > 0)))
+
+
+def merged_periods(dim: DataFrame, keys: list[str]) -> DataFrame:
+    """Periods in which ``keys`` had a valid version: ``valid_from``, ``valid_to`` and ``versions`` merged.
+
+    Versions of equal keys (NULL equals NULL) that overlap or follow each other without a gap
+    form one period. ``valid_to`` is the first date after it, the open date while it lasts.
+    Versions that are valid on no date are ignored. Versions are folded per start date
+    first, so a key takes part with as many rows as it has dates.
+    """
+    end = F.coalesce(F.col("Effective_To"), date_literal(OPEN_END))
+    starts = (dim.filter(F.col("Effective_From") < end)
+              .groupBy(*keys, F.col("Effective_From").alias("__from"))
+              .agg(F.max(end).alias("__to"), F.count(F.lit(1)).alias("__n")))
+    in_order = Window.partitionBy(*keys).orderBy("__from")
+    reached = F.max("__to").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("__from") > reached, F.lit(True)).cast("int")
+    return (starts.withColumn("__apart", apart).withColumn("__period", F.sum("__apart").over(in_order))
+            .groupBy(*keys, "__period")
+            .agg(F.min("__from").alias("valid_from"), F.max("__to").alias("valid_to"), F.sum("__n").alias("versions"))
+            .drop("__period"))
+
+
+def holder_changes(dim: DataFrame, item: str, holder: str) -> DataFrame:
+    """Items that passed from one holder to another: ``change_date``, ``from_holder``, ``to_holder``, ``items``.
+
+    An item passes on the date on which one holder's period ends and another's begins.
+    Versions without an item or a holder are ignored.
+    """
+    periods = merged_periods(dim.filter(F.col(item).isNotNull() & F.col(holder).isNotNull()), [item, holder])
+    lost = periods.select(item, F.col("valid_to").alias("change_date"), F.col(holder).alias("from_holder"))
+    won = periods.select(item, F.col("valid_from").alias("change_date"), F.col(holder).alias("to_holder"))
+    return (lost.join(won, [item, "change_date"]).groupBy("change_date", "from_holder", "to_holder")
+            .agg(F.count(F.lit(1)).alias("items")))

@@ -213,3 +213,18 @@ def field_depth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.sum("WellTotalDepth").cast("double") / F.count("WellTotalDepth")).alias("avg_depth"),
         F.max("WellTotalDepth").alias("max_depth"))
 
+
+def extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, NULLs, blanks, distinct values and greatest length of every column of every extract.
+
+    Shows broken deliveries and values that outgrow the warehouse's declared lengths. Each
+    column's values are counted first, so frequent ones are folded before they are shuffled.
+    """
+    values = (M.extracts(spark, data_dir).unpivot("run_date", M.BRONZE_WELL_COLUMNS, "column_name", "value")
+              .groupBy("run_date", "column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+    length = F.length(F.rtrim("value"))
+    return values.groupBy("run_date", "column_name").agg(
+        F.sum("n").alias("total_rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_rows"),
+        F.coalesce(F.sum(F.when(length == 0, F.col("n"))), F.lit(0)).alias("blank_rows"),
+        F.count("value").alias("distinct_values"), F.max(length).alias("max_length"))

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.parse import date_literal
+from strata.functions.text import clean_key
+from strata.operators.history import holder_changes, merged_periods
 from strata.operators.upsert import BatchRejected
 from strata.plans import model as M
 from strata.plans import progress
@@ -92,3 +94,25 @@ def price_upsert_replay(spark: SparkSession, data_dir: str, series: str = M.CRUD
 def replay_log(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The progress log of a replay: one row per finished day."""
     return progress.read_log(spark, f"{root}/{table}/_progress")
+
+
+def _code(name: str):
+    """A code without trailing spaces; blank becomes NULL."""
+    return F.nullif(clean_key(name), F.lit("")).alias(name)
+
+
+def ownership_periods(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """True ownership periods per operator and licensee, after every extract day was merged.
+
+    The daily merge expires and inserts pairs that did not change; their versions become one period.
+    """
+    dim = operator_history_replay(spark, data_dir, root=root)
+    pairs = dim.select(clean_key("OperatorCode").alias("OperatorCode"), _code("LicenseeCode"), "Effective_From", "Effective_To")
+    return merged_periods(pairs, ["OperatorCode", "LicenseeCode"])
+
+
+def well_transfers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Wells that passed from one operator to another, per date, after every extract day was merged."""
+    dim = well_history_replay(spark, data_dir, root=root)
+    held = dim.select(clean_key("WellID").alias("WellID"), _code("OperatorCode"), "Effective_From", "Effective_To")
+    return holder_changes(held, "WellID", "OperatorCode").toDF("change_date", "from_operator", "to_operator", "wells")

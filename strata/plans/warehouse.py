@@ -158,6 +158,16 @@ def publish_gold(spark: SparkSession, root: str, day: _dt.date, prefix: str = ""
             register_table(spark, table, gold_path(root, folder.split("/")[1], day), schema)
 
 
+def name_gold(spark: SparkSession, root: str, day: _dt.date, prefix: str = "") -> None:
+    """Name the gold tables as the load of ``day`` left them, and the trend view over them."""
+    gold = f"{prefix}gold"
+    create_namespace(spark, gold, f"{root}/gold")
+    for name, (schema, folder) in MODEL_TABLES.items():
+        if name.startswith("gold."):
+            register_table(spark, f"{prefix}{name}", gold_path(root, folder.split("/")[1], day), schema)
+    spark.sql(MARKET_TREND_VIEW.format(gold=gold))
+
+
 def load_day(spark: SparkSession, data_dir: str, root: str, day: _dt.date, series: str = M.CRUDE_SERIES,
              mode: str = "parent", prefix: str = "") -> DataFrame:
     """One full daily load of ``day`` into ``root``; returns (run_date, table_name, row_count, status).
@@ -242,6 +252,27 @@ def daily_load_rerun(spark: SparkSession, data_dir: str, run_date: _dt.date | st
     return rerun(spark, data_dir, root, day, series)
 
 
+def warehouse_catch_up(spark: SparkSession, data_dir: str, root: str | None = None,
+                       series: str = M.CRUDE_SERIES, prefix: str = "") -> DataFrame:
+    """Load every run date not loaded yet, in order, then report the market trend over all days.
+
+    The gold tables and the trend view, read by name, then show the last day. A stopped run
+    resumes at the first unfinished day; with nothing to load, the same rows are returned.
+    A price batch that the fact cannot take changes nothing, and its reason is logged.
+    """
+    root = root or fresh_dir(spark, "warehouse_catch_up")
+    days = M.run_dates(M.extracts(spark, data_dir))
+    if not days:
+        gold = M.gold_inputs(spark, data_dir)
+        return trend(spark.createDataFrame([], M.FACT_SNAPSHOT_SCHEMA), gold["prices"], gold["operators"])
+    for day in days:
+        if progress.finished_days(spark, f"{root}/_loads").get(day) != "applied":
+            load_day(spark, data_dir, root, day, series, prefix=prefix)
+    name_gold(spark, root, days[-1], prefix)
+    snapshots = spark.read.schema(M.FACT_SNAPSHOT_SCHEMA).parquet(*[gold_path(root, "snapshot", day) for day in days])
+    return trend(snapshots, spark.table(f"{prefix}gold.Fact_OilPrice"), spark.table(f"{prefix}gold.Dim_Operator"))
+
+
 def gold_archive(spark: SparkSession, data_dir: str, run_date: _dt.date | str | None = None,
                  root: str | None = None) -> DataFrame:
     """The six dated exports of the stored gold state with day D's snapshot (default the latest day).

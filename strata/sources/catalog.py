@@ -20,12 +20,19 @@ def day_suffix(run_date: _dt.date | str) -> str:
     return day.replace("-", "")
 
 
+def _forget(spark: SparkSession, name: str) -> None:
+    """Remove a catalog entry; refuse a managed table, whose files would go with it."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; only external tables are replaced")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def register_table(spark: SparkSession, name: str, path: str, schema: StructType | None = None) -> None:
     """Point the catalog name at the Parquet folder ``path``, replacing any earlier entry.
 
     With a known ``schema`` the catalog does not infer one from the files.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _forget(spark, name)
     if schema is None:
         spark.catalog.createTable(name, path=path, source="parquet")
     else:
@@ -56,6 +63,6 @@ def create_namespace(spark: SparkSession, name: str, location: str | None = None
 
 def recreate_empty_table(spark: SparkSession, name: str, schema: StructType, path: str) -> None:
     """Drop ``name`` and recreate it empty over ``path`` with ``schema``."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _forget(spark, name)
     replace_folder(spark.createDataFrame([], schema), path)
     spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
