@@ -32,7 +32,8 @@ SKETCH = [f"bits{k}" for k in range(SKETCH_BITS // 64)]
 #: Sketches of sets at the threshold differ in an eighth of their bits; 4 standard deviations are added.
 MAX_DIFFERENT_BITS = 170
 #: Independent trees and the level at which sets are first compared. A pair at the threshold
-#: shares a node there with probability 0.42 a tree, and is missed by all trees in 1 of 10**6 cases.
+#: shares a node there with probability 0.42 a tree, and is missed by all trees in 2 of 10**6 cases.
+#: Below nodes that branch it is missed in at most 4 of 10**4 cases, however deep they get.
 TREES = 24
 FIRST_LEVEL = 3
 #: Levels that a large node branches before its sets are compared again.
@@ -115,10 +116,14 @@ def _first_nodes(sets: DataFrame) -> DataFrame:
 
 
 def _branched(open_rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """Children of nodes: every node has one, and one in three has two, 4/3 being the inverse of the threshold."""
+    """Children of nodes: every node has one, and two in three have two.
+
+    Of these 5/3 children a pair at the threshold shares 5/4 on average, so its chance to stay
+    together does not fade with depth, as it would with the threshold's inverse, 4/3.
+    """
     rows = open_rows.join(sets.select("id", "tokens"), "id")
     first = _child(F.col("node"), F.col("tokens"))
-    second = F.when(F.pmod(F.xxhash64("node", F.lit("two")), F.lit(3)) == 0, _child(F.col("node"), F.col("tokens"), 1))
+    second = F.when(F.pmod(F.xxhash64("node", F.lit("two")), F.lit(3)) != 0, _child(F.col("node"), F.col("tokens"), 1))
     for _ in range(LEVELS):
         rows = rows.select("id", "tokens", F.explode(F.array_compact(F.array(first, second))).alias("node"))
     return rows.select("id", "node")

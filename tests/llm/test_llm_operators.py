@@ -122,6 +122,20 @@ def test_near_groups_match_all_pairs(spark, empty):
     assert near_dedup.near_groups(empty).count() == 0
 
 
+def test_pairs_at_the_threshold_stay_together_however_deep_nodes_branch(spark):
+    rng, rows = np.random.default_rng(6), []
+    for k in range(400):
+        tokens = rng.integers(0, 2**16, near_dedup.TOKENS, dtype=np.uint16)
+        other = tokens.copy()
+        other[rng.permutation(near_dedup.TOKENS)[:near_dedup.TOKENS // 4]] += 1
+        rows += [(2 * k, bytearray(tokens.tobytes())), (2 * k + 1, bytearray(other.tobytes()))]
+    sets = spark.createDataFrame(rows, "id long, tokens binary")
+    nodes = near_dedup._first_nodes(sets)
+    for _ in range(5):
+        nodes = near_dedup._live(near_dedup._grouped(near_dedup._branched(nodes.select("node", "id"), sets), None), first=False)
+    assert nodes.select(F.floor(F.col("id") / 2)).distinct().count() >= 398
+
+
 def test_near_groups_take_odd_rows(docs):
     rows = near_dedup.near_groups(docs).collect()
     assert len(rows) == len(ODD)
