@@ -64,12 +64,21 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns.
 
-    ``docs`` must be a stored table: rows are known by their place in its files.
+    Rows are known by id and text, which are the same however often and in whatever parts
+    ``docs`` is read. Of rows that repeat both, any one stays.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
-    texts = rows.select("row", F.col("doc").getField(id_col).alias("doc_id"), F.col("doc").getField(text_col).alias("text"))
-    dropped = _grouped(texts, content_hash).filter("row != best.row")
-    return without(rows, dropped, "row").select("doc.*")
+    text = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
+    rows = docs.select(F.struct(F.col(id_col).alias("id"), text.alias("row")).alias("key"), F.struct("*").alias("doc"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), text.alias("row"))
+    stays = F.col("doc_id").eqNullSafe(F.col("best.id")) & (F.col("row") == F.col("best.row"))
+    marked = materialise(_grouped(texts, content_hash).groupBy(F.struct(F.col("doc_id").alias("id"), "row").alias("key"))
+                         .agg(F.count("*").alias("n"), F.bool_or(stays).alias("stays")).filter("NOT stays OR n > 1"))
+    single = without(rows, marked, "key").select("doc.*")
+    repeated = marked.filter("stays").select("key")
+    if repeated.isEmpty():
+        return single
+    once = rows.join(repeated, "key", "left_semi").groupBy("key").agg(F.first("doc").alias("doc"))
+    return single.unionByName(once.select("doc.*"))
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,24 @@ def test_exact_groups_even_when_hashes_collide(docs, empty, hash_of):
     assert exact_dedup.exact_groups(empty, hash_of=hash_of).count() == 0
 
 
+def test_copies_go_however_the_files_are_read(spark, docs, scratch):
+    rows = [(k, f"text {k % 40}", f"s{k}") for k in range(120)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(12).write.parquet(f"{scratch}/docs")
+    setting = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "128m")  # a partition for every file
+        left = exact_dedup.without_copies(spark.read.parquet(f"{scratch}/docs"))
+        spark.conf.set(setting, "0")  # many files in a partition
+        assert sorted(map(tuple, left.collect())) == rows[:40]
+    finally:
+        spark.conf.set(setting, before)
+    kept = exact_dedup.without_copies(docs).collect()
+    assert len(kept) == exact_dedup.exact_groups(docs).filter("kept").count() and sorted(r.doc_id for r in kept).count(5) <= 1
+    repeated = spark.createDataFrame([(1, "a b", "x"), (1, "a b", "y"), (None, "c", "x"), (None, "c", "x"), (2, "ab", "z")], "doc_id long, text string, source string")
+    assert sorted((r.text, r.doc_id) for r in exact_dedup.without_copies(repeated).collect()) == [("a b", 1), ("c", None)]
+
+
 def test_token_table_answers_every_limit(docs, empty):
     table = token_counts.context_table(token_counts.token_histogram(docs))
     lengths = [n for r in table.collect() for n in [r.n_tokens] * r.n_documents]
