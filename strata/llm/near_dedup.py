@@ -45,6 +45,8 @@ NODE_LIMIT = 512
 BROADCAST_IDS = 1_000_000
 #: Full shingle sets of up to this many bytes together are broadcast to confirm pairs.
 BROADCAST_SET_BYTES = 8 << 20
+#: Pairs that one copy of a full set is joined with when the sets are too large for that.
+PAIRS_PER_COPY = 256
 
 _MIX = np.random.default_rng(11).integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
 _MINWISE = np.random.default_rng(12).integers(1, 2**32, SKETCH_BITS, dtype=np.uint32) | np.uint32(1)
@@ -163,20 +165,53 @@ def _proposed(live: DataFrame, sets: DataFrame, centres: bool) -> DataFrame:
             .select(F.least("id", "q.id").alias("a"), F.greatest("id", "q.id").alias("b")).distinct())
 
 
+def _spread(pairs: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Pairs with their ends as ``hub``, the one in more pairs, and ``other``, and the copy of either's set to meet.
+
+    ``hubs`` has the ``copies`` of every ``doc_id`` that needs more than one.
+    """
+    for end in ("a", "b"):
+        pairs = pairs.join(hubs.select(F.col("doc_id").alias(end), F.col("copies").alias(f"{end}_copies")), end, "left")
+    a, b = (F.struct(F.col(end).alias("id"), F.coalesce(f"{end}_copies", F.lit(1)).alias("copies")) for end in ("a", "b"))
+    turned = F.col("b_copies") > F.coalesce("a_copies", F.lit(1))
+    ends = pairs.select("a", "b", F.when(turned, b).otherwise(a).alias("hub"), F.when(turned, a).otherwise(b).alias("other"))
+    return ends.select("a", "b", F.col("hub.id").alias("hub"), F.pmod(F.xxhash64("other.id"), "hub.copies").alias("hub_copy"),
+                       F.col("other.id").alias("other"), F.pmod(F.xxhash64("hub.id"), "other.copies").alias("other_copy"))
+
+
+def _with_sets(pairs: DataFrame, full: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Pairs with both full sets, x and y.
+
+    Near copies all pair with the centre of their group. Its set is copied for every few hundred
+    of them and joined last, so no task gets the whole group and no pair carries it on.
+    """
+    hubs = materialise(wanted.filter(F.col("n") > PAIRS_PER_COPY).select("doc_id", F.ceil(F.col("n") / PAIRS_PER_COPY).alias("copies")))
+    if hubs.count() <= BROADCAST_IDS:
+        hubs = F.broadcast(hubs)
+    copies = full.join(hubs, "doc_id", "left").select(
+        "doc_id", "shingles", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("copies", F.lit(1)) - 1)).alias("copy"))
+    rows = _spread(pairs, hubs)
+    for end, name in (("other", "x"), ("hub", "y")):
+        rows = rows.join(copies.select(F.col("doc_id").alias(end), F.col("copy").alias(f"{end}_copy"), F.col("shingles").alias(name)),
+                         [end, f"{end}_copy"])
+    return rows
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets reach the similarity."""
-    wanted = materialise(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
+    wanted = materialise(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("n")))
+    ids = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
     kind = texts.schema["doc_id"].dataType
-    full = materialise(texts.join(wanted, "doc_id", "left_semi").mapInArrow(
+    full = materialise(texts.join(ids, "doc_id", "left_semi").mapInArrow(
         _full_sets, T.StructType([T.StructField("doc_id", kind), T.StructField("shingles", T.ArrayType(T.LongType(), False))])))
     if (full.agg(F.sum(8 * F.size("shingles"))).first()[0] or 0) <= BROADCAST_SET_BYTES:
         full = F.broadcast(full)
+        rows = (pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
+                .join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b"))
+    else:
+        rows = _with_sets(pairs, full, wanted)
     common = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-            .filter(100 * common >= SIMILARITY * (F.size("x") + F.size("y") - common)).select("a", "b").distinct())
+    return rows.filter(100 * common >= SIMILARITY * (F.size("x") + F.size("y") - common)).select("a", "b").distinct()
 
 
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -154,6 +154,18 @@ def test_pairs_at_the_threshold_stay_together_however_deep_nodes_branch(spark):
     assert nodes.select(F.floor(F.col("id") / 2)).distinct().count() >= 398
 
 
+def test_no_task_gets_all_pairs_of_a_centre(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BROADCAST_SET_BYTES", 0)  # as with sets too large for it
+    monkeypatch.setattr(near_dedup, "PAIRS_PER_COPY", 20)
+    texts = spark.createDataFrame([(k, PROSE + f" end{k}" if k % 4 else f"other text {k}") for k in range(1, 401)], "doc_id long, text string")
+    for centre in (1, 399):
+        pairs = spark.range(1, 401).filter(F.col("id") != centre).select(F.least("id", F.lit(centre)).alias("a"), F.greatest("id", F.lit(centre)).alias("b"))
+        found = near_dedup._confirmed(pairs, texts)
+        assert sorted(r.a + r.b - centre for r in found.collect()) == [k for k in range(1, 401) if k % 4 and k != centre]
+        dealt = near_dedup._spread(pairs, spark.createDataFrame([(centre, 20)], "doc_id long, copies long"))
+        assert dealt.groupBy("hub", "hub_copy").count().agg(F.max("count")).first()[0] <= 40
+
+
 def test_near_groups_take_odd_rows(docs):
     rows = near_dedup.near_groups(docs).collect()
     assert len(rows) == len(ODD)
