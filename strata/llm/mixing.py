@@ -1,7 +1,7 @@
 """Mixing sources to target weights under a word budget.
 
 Documents are drawn by weighted sampling without replacement: each gets the key
-``u ** (1 / weight)`` of a uniform ``u`` derived from its id, and larger keys come first.
+``-ln(u) / weight`` of a uniform ``u`` derived from its id, and smaller keys come first.
 A source that must give more than it holds gives whole epochs before a last, partial one.
 """
 
@@ -17,8 +17,10 @@ from strata.llm.texts import materialise, table, word_count
 MAX_EPOCHS = 3
 #: Weights given to the sources in name order, repeating.
 SOURCE_WEIGHTS = (1, 2, 3)
-#: Slices of the sampling order that are summed before any document is ranked.
-SLICES = 4096
+#: The sampling order is cut into slices, so many for each unit of the key's logarithm, that are summed
+#: before any document is ranked. Weights only shift that logarithm, and its density is 1/e at most,
+#: so no slice is expected to hold more than 1 in 2,700 documents of a source, whatever their weights.
+SLICES = 1000
 #: The plan of the sources is broadcast up to this many rows, each of about a hundred bytes.
 BROADCAST_SOURCES = 100_000
 
@@ -30,9 +32,9 @@ def letter_share(text: Column) -> Column:
 
 
 def draw(id_col: Column, weight: Column, seed: int) -> Column:
-    """Place in the sampling order, from 0 (first) to 1: one minus the exponential key."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col), 11) + F.lit(0.5)) / F.lit(2.0**53)
-    return F.lit(1.0) - F.pow(uniform, F.lit(1.0) / weight)
+    """Place in the sampling order, from 0 (first) on: an exponential variable with the weight as its rate."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col), 12) + F.lit(0.5)) / F.lit(2.0**52)
+    return -F.ln(uniform) / weight
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
@@ -91,7 +93,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", siz
 
 
 def _slice(place: Column) -> Column:
-    return F.least(F.floor(place * SLICES), F.lit(SLICES - 1)).cast("int")
+    return F.coalesce(F.floor(F.ln(place) * SLICES), F.lit(-2**31)).cast("int")
 
 
 def _plan(drawn: DataFrame, weights: tuple[int, ...], max_epochs: int) -> DataFrame:

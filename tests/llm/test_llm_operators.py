@@ -224,6 +224,15 @@ def test_mix_reaches_its_targets(spark, docs, empty):
     assert mixing.mix(docs).count() == len(ODD) and mixing.mixed_rows(docs).columns == docs.columns and mixing.mix(empty).count() == 0
 
 
+def test_number_tables_are_drawn_at_random(spark):
+    rows = [(k, "12 34 56", "b" if k % 2 else "a") for k in range(4000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = [r.doc_id for r in mixing.mix(df, weights=(1, 3)).filter("source = 'a' AND mix.copies > 0").collect()]
+    assert len(taken) == 1000 and 0.4 < sum(k < 2000 for k in taken) / len(taken) < 0.6
+    places = df.select(mixing._slice(mixing.draw(F.col("doc_id"), F.lit(0.01), 17)).alias("slice"))
+    assert places.groupBy("slice").count().agg(F.max("count")).first()[0] < 20
+
+
 def test_toxicity_catches_an_unseen_misspelling(docs, empty):
     rng = random.Random(6)
     plain = ["garden", "river", "stone", "window", "bread", "letter", "summer", "bridge"]
