@@ -27,9 +27,11 @@ from strata.llm.texts import table
 MODEL = "piece_bpe_32k.model"
 #: Stands for a blank inside pieces.
 BLANK = "▁"
-#: Encoded words kept per worker, and the longest word worth keeping.
-CACHE_WORDS = 250_000
+#: Encoded words kept in either part of a worker's cache, and the longest word worth keeping.
+CACHE_WORDS = 125_000
 CACHE_LENGTH = 40
+#: Characters that tell how long a piece may be.
+PREFIX = 5
 
 _UNIT = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
@@ -55,12 +57,18 @@ class PieceTransducer:
             elif p.type == kinds.NORMAL:
                 self.output[k] = p.piece.replace(BLANK, " ").encode()
         self.characters = {p for p in self.ids if len(p) == 1}
-        self.longest: dict[str, int] = {}  # piece by its first three characters
+        self.longest: dict[str, int] = {}  # piece by its first PREFIX characters
         for piece in self.ids:
-            self.longest[piece[:3]] = max(len(piece), self.longest.get(piece[:3], 2))
+            self.longest[piece[:PREFIX]] = max(len(piece), self.longest.get(piece[:PREFIX], PREFIX - 1))
         self.by_word = not any(re.search(f"[^{BLANK}]{BLANK}", p) for p in self.ranks)
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.apart: dict[int, bool] = {}  # by the ids of both pieces, packed into one number
         self.words: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
+
+    def forget(self) -> None:
+        """Empty the caches. Workers outlive their task, and the next one may need the memory."""
+        for cache in (self.words, self.older, self.apart):
+            cache.clear()
 
     def _edges(self, piece: str) -> tuple[list, list] | None:
         """What stood at the left and right edge of a piece while it was merged, each with the rank of its end.
@@ -84,7 +92,8 @@ class PieceTransducer:
 
     def _arc(self, last: str, piece: str) -> bool:
         """Whether ``piece`` may follow ``last``: nothing at their border merges before they are whole."""
-        known = self.apart.get((last, piece))
+        pair = self.ids[last] << 32 | self.ids[piece]
+        known = self.apart.get(pair)
         if known is None:
             before, after = iter(self.edges[last][1]), iter(self.edges[piece][0])
             (x, x_end), (y, y_end) = next(before), next(after)
@@ -97,7 +106,7 @@ class PieceTransducer:
                     x, x_end = next(before)
                 else:
                     y, y_end = next(after)
-            self.apart[last, piece] = known
+            self.apart[pair] = known
         return known
 
     def _path(self, word: str) -> tuple[int, ...]:
@@ -118,27 +127,29 @@ class PieceTransducer:
         At most one such path reaches a position, so one from which the end can't be reached
         is never tried again.
         """
-        ids, longest, apart, size = self.ids, self.longest.get, self.apart.get, len(text)
-        path, last, at, dead = [], "", 0, set()
-        end = min(size, longest(text[:3], 2))
+        ids, longest, apart, size = self.ids.get, self.longest.get, self.apart.get, len(text)
+        path, pieces, at, dead = [], [], 0, set()
+        end = min(size, longest(text[:PREFIX], PREFIX - 1))
         while at < size:
             while end > at:
                 piece = text[at:end]
-                if piece in ids and end not in dead:
-                    fits = not last or apart((last, piece))
-                    if fits or fits is None and self._arc(last, piece):
+                own = ids(piece)
+                if own is not None and end not in dead:
+                    fits = not path or apart(path[-1] << 32 | own)
+                    if fits or fits is None and self._arc(pieces[-1], piece):
                         break
                 end -= 1
             if end > at:
-                path.append(piece)
-                last, at = piece, end
-                end = min(size, at + longest(text[at:at + 3], 2))
+                path.append(own)
+                pieces.append(piece)
+                at = end
+                end = min(size, at + longest(text[at:at + PREFIX], PREFIX - 1))
             else:
                 dead.add(at)
                 end = at - 1
-                at -= len(path.pop())
-                last = path[-1] if path else ""
-        return [ids[piece] for piece in path]
+                path.pop()
+                at -= len(pieces.pop())
+        return path
 
     def encode(self, text: str) -> array:
         """Piece ids of a text."""
@@ -146,16 +157,17 @@ class PieceTransducer:
         if not text:
             return out
         text = self.prefix + text.replace(" ", BLANK)
-        if len(self.apart) > CACHE_WORDS:
+        if len(self.apart) > 2 * CACHE_WORDS:
             self.apart.clear()
         words = self.words
         for word in _UNIT.findall(text) if self.by_word else [text]:
             path = words.get(word)
             if path is None:
-                path = self._path(word)
+                path = self.older.get(word) or self._path(word)
                 if len(word) <= CACHE_LENGTH:
-                    if len(words) >= CACHE_WORDS:
-                        words.clear()
+                    if len(words) >= CACHE_WORDS:  # words not met again since the last time go
+                        self.older, self.words = words, {}
+                        words = self.words
                     words[word] = path
             out.extend(path)
         return out
@@ -200,6 +212,7 @@ def encoded(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", pat
                 pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, dtype=np.int32) if ids else [], pa.int32()))
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pieces, pa.array(np.diff(ends), pa.int64()), pa.array(restored)], ["doc_id", "pieces", "n_pieces", "restored"])
+        transducer.forget()
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     schema = rows.select("doc_id").schema.add("pieces", T.ArrayType(T.IntegerType())).add("n_pieces", "long").add("restored", "boolean")
