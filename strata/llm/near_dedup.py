@@ -25,12 +25,14 @@ from strata.operators.graph import connected_components
 SHINGLE_WORDS = 5
 #: Two documents are linked from this percentage of common shingles on.
 SIMILARITY = 75
-#: Minwise tokens that paths can choose from, and sketch bits, held as bigints.
+#: Minwise tokens that paths can choose from, and places of a sketch. Each holds two bits of a minwise
+#: hash, and all first and all second bits lie together as bigints.
 TOKENS = 128
-SKETCH_BITS = 1024
-SKETCH = [f"bits{k}" for k in range(SKETCH_BITS // 64)]
-#: Sketches of sets at the threshold differ in an eighth of their bits; 4 standard deviations are added.
-MAX_DIFFERENT_BITS = 170
+PLACES = 1024
+PLANES = [[f"{plane}{k}" for k in range(PLACES // 64)] for plane in ("first", "second")]
+SKETCH = sum(PLANES, [])
+#: Sketches of sets at the threshold differ in 3 of 16 places; 4 standard deviations are added.
+MAX_DIFFERENT = 242
 #: Independent trees and the level at which sets are first compared. A pair at the threshold
 #: shares a node there with probability 0.42 a tree, and is missed by all trees in 2 of 10**6 cases.
 #: Below nodes that branch it is missed in at most 4 of 10**4 cases, however deep they get.
@@ -49,7 +51,7 @@ BROADCAST_SET_BYTES = 8 << 20
 PAIRS_PER_COPY = 256
 
 _MIX = np.random.default_rng(11).integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
-_MINWISE = np.random.default_rng(12).integers(1, 2**32, SKETCH_BITS, dtype=np.uint32) | np.uint32(1)
+_MINWISE = np.random.default_rng(12).integers(1, 2**32, PLACES, dtype=np.uint32) | np.uint32(1)
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -87,7 +89,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 low = _minwise(s)
                 keys.append(np.array([s.sum(), mixed(s).sum()], dtype=np.uint64).tobytes())
                 tokens.append((low[:TOKENS] >> np.uint32(16)).astype(np.uint16).tobytes())
-                bits.append(np.packbits((low & np.uint32(1)).astype(bool)).view(np.int64).tolist())
+                bits.append(np.packbits(np.concatenate([low & np.uint32(1), low >> np.uint32(1) & np.uint32(1)]).astype(bool)).view(np.int64).tolist())
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(tokens, pa.binary()),
                  *[pa.array(column, pa.int64()) for column in zip(*bits)]],
@@ -160,7 +162,7 @@ def _proposed(live: DataFrame, sets: DataFrame, centres: bool) -> DataFrame:
     asked = F.col("id") == F.col("centre") if centres else F.col("group") != F.col("main")
     asking = rows.filter(asked).groupBy("node").agg(F.collect_list(F.struct("id", "group", *SKETCH)).alias("asking"))
     near = F.filter("asking", lambda q: (q["group"] != F.col("group")) & (
-        sum(F.bit_count(q[b].bitwiseXOR(F.col(b))) for b in SKETCH) <= MAX_DIFFERENT_BITS))
+        sum(F.bit_count(q[x].bitwiseXOR(F.col(x)).bitwiseOR(q[y].bitwiseXOR(F.col(y)))) for x, y in zip(*PLANES)) <= MAX_DIFFERENT))
     return (rows.join(asking, "node").select("id", F.explode(near).alias("q"))
             .select(F.least("id", "q.id").alias("a"), F.greatest("id", "q.id").alias("b")).distinct())
 
