@@ -15,6 +15,7 @@ half-open interval ``[Effective_From, Effective_To)``.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,17 +74,23 @@ def _tracked_tuple(tracked: list[str]) -> Column:
     return F.struct(*[blank_as_empty(c).alias(c) for c in tracked])
 
 
-def scd2_attributes(dim: DataFrame, staged: DataFrame, key: str, tracked: list[str],
-                    carried: list[str], batch_date: _dt.date, now: _dt.datetime,
-                    sk: str) -> DataFrame:
-    """Merge a batch into a dimension versioned on ``tracked`` attributes.
+def merged(dim: DataFrame, step: Callable[[DataFrame], tuple[DataFrame, DataFrame]], sk: str) -> DataFrame:
+    """The whole dimension after a step on its current rows, which returns them and the new versions."""
+    current, history = split_current(dim)
+    kept, new = step(current)
+    return append_versions(history.unionByName(kept), new, sk, dim)
+
+
+def attribute_step(current: DataFrame, staged: DataFrame, key: str, tracked: list[str], carried: list[str],
+                   batch_date: _dt.date, now: _dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Merge a batch into the current rows of a dimension versioned on ``tracked`` attributes.
 
     A current row expires when some staged row with the same ``key`` differs from
     it in any tracked column, NULL counted as ''. Then every staged row whose key
     has no current row left is inserted, one version per staged row, copying
-    ``carried`` columns. Keys compare with trailing spaces ignored.
+    ``carried`` columns. Keys compare with trailing spaces ignored. Returns the given
+    rows, some of them expired, and the new versions without their surrogate key.
     """
-    current, history = split_current(dim)
     staged_k = staged.withColumn(_K, clean_key(key))
     per_key = (staged_k.groupBy(_K)
                .agg(F.min(_tracked_tuple(tracked)).alias("__lo"),
@@ -95,8 +102,14 @@ def scd2_attributes(dim: DataFrame, staged: DataFrame, key: str, tracked: list[s
     kept_current = expire(flagged, F.col("__expire"), batch_date, now)
     survivors = flagged.filter(~F.col("__expire")).select(_K)
     inserts = staged_k.join(survivors, _K, "left_anti")
-    kept = history.unionByName(kept_current.select(*dim.columns))
-    return append_versions(kept, new_versions(inserts, carried, batch_date, now), sk, dim)
+    return kept_current.select(*current.columns), new_versions(inserts, carried, batch_date, now)
+
+
+def scd2_attributes(dim: DataFrame, staged: DataFrame, key: str, tracked: list[str],
+                    carried: list[str], batch_date: _dt.date, now: _dt.datetime,
+                    sk: str) -> DataFrame:
+    """The whole dimension after :func:`attribute_step`."""
+    return merged(dim, lambda current: attribute_step(current, staged, key, tracked, carried, batch_date, now), sk)
 
 
 def staged_pairs(staged: DataFrame, parent: str, member: str) -> DataFrame:
@@ -106,10 +119,9 @@ def staged_pairs(staged: DataFrame, parent: str, member: str) -> DataFrame:
             .distinct())
 
 
-def scd2_membership(dim: DataFrame, staged: DataFrame, parent: str, member: str,
-                    batch_date: _dt.date, now: _dt.datetime, sk: str,
-                    expire_on: str = "parent") -> DataFrame:
-    """Merge a batch into a dimension of (parent, member) pairs such as operator-licensee.
+def membership_step(current: DataFrame, staged: DataFrame, parent: str, member: str, batch_date: _dt.date,
+                    now: _dt.datetime, expire_on: str = "parent") -> tuple[DataFrame, DataFrame]:
+    """Merge a batch into the current rows of a dimension of (parent, member) pairs such as operator-licensee.
 
     ``expire_on="parent"`` reproduces the original load: a current row expires when
     its parent has a staged pair with a different member (NULL counted as ''), and
@@ -119,11 +131,12 @@ def scd2_membership(dim: DataFrame, staged: DataFrame, parent: str, member: str,
 
     ``expire_on="pair"`` is idempotent: a current row expires only when its parent
     is staged without that member, and members compare with NULL equal to ''.
+
+    Returns the given rows, some of them expired, and the new versions without their surrogate key.
     """
     if expire_on not in ("parent", "pair"):
         raise ValueError("expire_on must be 'parent' or 'pair'")
     pairs = staged_pairs(staged, parent, member)
-    current, history = split_current(dim)
     cur = current.withColumns({_K: clean_key(parent), _L: blank_as_empty(member)})
     if expire_on == "parent":
         per_parent = (pairs.groupBy(F.col(parent).alias(_K))
@@ -148,5 +161,11 @@ def scd2_membership(dim: DataFrame, staged: DataFrame, parent: str, member: str,
         survivors = survivors.select(F.col(_K).alias("__sk"), F.col(_L).alias("__sm"))
         match = (F.col(parent) == F.col("__sk")) & (blank_as_empty(member) == F.col("__sm"))
     inserts = pairs.join(survivors, match, "left_anti")
-    kept = history.unionByName(kept_current.select(*dim.columns))
-    return append_versions(kept, new_versions(inserts, [parent, member], batch_date, now), sk, dim)
+    return kept_current.select(*current.columns), new_versions(inserts, [parent, member], batch_date, now)
+
+
+def scd2_membership(dim: DataFrame, staged: DataFrame, parent: str, member: str,
+                    batch_date: _dt.date, now: _dt.datetime, sk: str,
+                    expire_on: str = "parent") -> DataFrame:
+    """The whole dimension after :func:`membership_step`."""
+    return merged(dim, lambda current: membership_step(current, staged, parent, member, batch_date, now, expire_on), sk)

@@ -19,7 +19,8 @@ from strata.operators.columns import update_where
 from strata.operators.constraints import Constraints, constraint_check as check_tables, require_rules, require_valid
 from strata.operators.keys import with_surrogate_keys
 from strata.operators.lookups import lookup_insert, lookup_insert_composite
-from strata.operators.scd2 import scd2_attributes, scd2_membership
+from strata.operators.scd2 import attribute_step, membership_step, merged
+from strata.operators.slices import SlicedDimension, Step
 from strata.operators.upsert import BatchRejected, batch_faults, upsert
 from strata.plans import model as M
 from strata.plans.parallel import run_all
@@ -54,15 +55,31 @@ STAGING_LENGTHS = {"WellID": 30, "WellKeyID": 20, "WellName": 50, "FieldCode": 1
                    "BatchID": 50}
 
 
+def operator_step(staged: DataFrame, day: _dt.date, now: _dt.datetime, mode: str = "parent") -> Step:
+    """The day's Type 2 merge on (operator, licensee) pairs, for the current rows of ``Dim_Operator``."""
+    return lambda current: membership_step(current, staged, "OperatorCode", "LicenseeCode", day, now, mode)
+
+
+def well_step(staged: DataFrame, day: _dt.date, now: _dt.datetime) -> Step:
+    """The day's Type 2 merge on operator, status code and mode, for the current rows of ``Dim_Well``."""
+    return lambda current: attribute_step(current, staged, "WellID", TRACKED_WELL_COLUMNS, WELL_DIM_COLUMNS, day, now)
+
+
 def merge_operators(dim: DataFrame, staged: DataFrame, day: _dt.date, now: _dt.datetime,
                     mode: str = "parent") -> DataFrame:
-    """Next ``Dim_Operator``: Type 2 on (operator, licensee) pairs."""
-    return scd2_membership(dim, staged, "OperatorCode", "LicenseeCode", day, now, "Operator_SK", expire_on=mode)
+    """Next ``Dim_Operator``, whole."""
+    return merged(dim, operator_step(staged, day, now, mode), "Operator_SK")
 
 
 def merge_wells(dim: DataFrame, staged: DataFrame, day: _dt.date, now: _dt.datetime) -> DataFrame:
-    """Next ``Dim_Well``: Type 2 on operator, status code and mode."""
-    return scd2_attributes(dim, staged, "WellID", TRACKED_WELL_COLUMNS, WELL_DIM_COLUMNS, day, now, "Well_SK")
+    """Next ``Dim_Well``, whole."""
+    return merged(dim, well_step(staged, day, now), "Well_SK")
+
+
+def sliced(folder: str, table: str) -> SlicedDimension:
+    """The dimension ``operators`` or ``wells`` stored below ``folder``."""
+    rules = GOLD_CONSTRAINTS[table]
+    return SlicedDimension(f"{folder.rstrip('/')}/{table}", M.GOLD_SCHEMAS[table], rules.unique[0], rules)
 
 
 def merge_statuses(dim: DataFrame, staged: DataFrame, now: _dt.datetime) -> DataFrame:
@@ -122,16 +139,18 @@ def gold_path(root: str, table: str, day: _dt.date) -> str:
 
 
 def refresh_gold(state: dict[str, DataFrame], staged: DataFrame, staged_prices: DataFrame | None,
-                 day: _dt.date, now: _dt.datetime, root: str, mode: str = "parent") -> dict[str, tuple[DataFrame, str]]:
+                 day: _dt.date, now: _dt.datetime, root: str, mode: str = "parent",
+                 previous: _dt.date | None = None) -> dict[str, tuple[DataFrame, str]]:
     """Apply one staged well batch and price batch to all six gold tables.
 
     Writes each table's new state under ``<root>/gold/<table>/run_date=D`` and
-    returns ``{table: (state read back, status)}``. A price batch the fact cannot
-    take leaves the fact unchanged, with the reason as its status.
+    returns ``{table: (state read back, status)}``. The two Type 2 dimensions are
+    stored in slices: they go on from the load of ``previous``, or start from
+    ``state`` without one. A price batch the fact cannot take leaves the fact
+    unchanged, with the reason as its status.
     """
+    steps = {"operators": operator_step(staged, day, now, mode), "wells": well_step(staged, day, now)}
     plans = {
-        "operators": lambda: merge_operators(state["operators"], staged, day, now, mode),
-        "wells": lambda: merge_wells(state["wells"], staged, day, now),
         "statuses": lambda: merge_statuses(state["statuses"], staged, now),
         "types": lambda: merge_types(state["types"], staged, now),
         "snapshot": lambda: reload_snapshot(staged, day, now),
@@ -146,6 +165,8 @@ def refresh_gold(state: dict[str, DataFrame], staged: DataFrame, staged_prices:
             return state["prices"], f"rejected: {exc}"
 
     def run(table: str) -> tuple[DataFrame, str]:
+        if table in steps:
+            return sliced(f"{root}/gold", table).merge(staged.sparkSession, day, previous, state[table], steps[table]), "applied"
         if table == "prices":
             new, status = prices()
         else:
@@ -153,7 +174,7 @@ def refresh_gold(state: dict[str, DataFrame], staged: DataFrame, staged_prices:
         return write_gold(new, table, gold_path(root, table, day)), status
 
     # The six plans are independent, so they run side by side.
-    tables = list(plans) + ["prices"]
+    tables = [*steps, *plans, "prices"]
     return run_all({t: (lambda t=t: run(t)) for t in tables})
 
 

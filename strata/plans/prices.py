@@ -34,19 +34,15 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
 def parsed_points(flat: DataFrame) -> DataFrame:
     """Records whose period is a strict date and whose value is a plain decimal.
 
-    ``price_date`` is the date and ``price`` the exact value (up to 10 decimals).
+    ``price_date`` is the date, ``price`` the exact value (up to 10 decimals) and ``cents`` the value
+    rounded once, from its text, to 2 decimals; NULL when it does not fit ``decimal(10,2)``.
     """
     return (flat.withColumns({"price_date": strict_date("period", "yyyy-MM-dd"),
-                              "price": plain_decimal("value", PLAIN_NUMBER, 30, 10)})
+                              "price": plain_decimal("value", PLAIN_NUMBER, 30, 10),
+                              "cents": plain_decimal("value", PLAIN_NUMBER)})
             .filter(F.col("price_date").isNotNull() & F.col("price").isNotNull()))
 
 
-def to_cents(c: str | Column) -> Column:
-    """Round half away from zero to ``decimal(10,2)``; NULL when it does not fit."""
-    col = F.col(c) if isinstance(c, str) else c
-    return col.try_cast("decimal(10,2)")
-
-
 def series_day(flat: DataFrame, run_date: _dt.date, series: str) -> DataFrame:
     return flat.filter((F.col("run_date") == date_literal(run_date)) & (F.col("series_id") == F.lit(series)))
 
@@ -111,14 +107,14 @@ def price_bronze_to_lake(spark: SparkSession, data_dir: str, run_date: _dt.date
 def latest_price_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest valid price of every series, from the most recently fetched response."""
     pts = parsed_points(price_json_flatten(spark, data_dir))
-    best = pts.groupBy("series_id").agg(F.max(F.struct("price_date", "fetched_at", "price")).alias("b"))
+    best = pts.groupBy("series_id").agg(F.max(F.struct("price_date", "fetched_at", "price", "cents")).alias("b"))
     return best.select("series_id", F.col("b.price_date").alias("price_date"),
-                       to_cents("b.price").alias("value"), F.col("b.fetched_at").alias("fetched_at"))
+                       F.col("b.cents").alias("value"), F.col("b.fetched_at").alias("fetched_at"))
 
 
 def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates whose value differs between landed responses (after rounding to cents)."""
-    pts = parsed_points(price_json_flatten(spark, data_dir)).withColumn("cents", to_cents("price"))
+    pts = parsed_points(price_json_flatten(spark, data_dir))
     return (pts.groupBy("series_id", "price_date")
             .agg(F.count_distinct("cents").alias("distinct_values"), F.min("cents").alias("min_value"),
                  F.max("cents").alias("max_value"), F.min("run_date").alias("first_run"),

@@ -13,18 +13,26 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.functions.parse import date_literal
 from strata.functions.text import clean_key
 from strata.operators.history import holder_changes, merged_periods
+from strata.operators.slices import Step
 from strata.operators.upsert import BatchRejected
 from strata.plans import model as M
 from strata.plans import progress
-from strata.plans.gold import merge_operators, merge_wells, staged_prices_for, upsert_prices, write_gold
+from strata.plans.gold import operator_step, sliced, staged_prices_for, upsert_prices, well_step, write_gold
+from strata.plans.parallel import run_all
 from strata.plans.wells import clean_wells
 from strata.functions.parse import timestamp_literal
 from strata.session import fresh_dir
-from strata.sources.files import dated_path
+from strata.sources.files import dated_path, replace_folder
+
+
+CHANGE_SCHEMA = ("run_date date, dimension string, change string, OperatorCode string, LicenseeCode string, WellID string, "
+                 "WellName string, FieldCode string, WellTotalDepth decimal(10,2), WellStatCode string, FluidDesc string, "
+                 "ModeDesc string, Effective_From date")
 
 
 def replay(spark: SparkSession, root: str, table: str, initial: DataFrame, days: list[_dt.date],
@@ -56,6 +64,19 @@ def replay(spark: SparkSession, root: str, table: str, initial: DataFrame, days:
     return state
 
 
+def replay_slices(spark: SparkSession, root: str, table: str, initial: DataFrame, days: list[_dt.date],
+                  step: Callable[[_dt.date], Step]) -> DataFrame:
+    """Merge ``days`` in order into a Type 2 dimension stored in slices below ``<root>/<table>``, one log row each."""
+    log, store = f"{root}/{table}/_progress", sliced(root, table)
+    last = max(progress.finished_days(spark, log), default=None)
+    for day in days:
+        if last is None or day > last:
+            store.merge(spark, day, last, initial, step(day))
+            progress.record(spark, log, day, "applied")
+            last = day
+    return initial if last is None else store.state(spark, last)
+
+
 def silver_of(ext: DataFrame, day: _dt.date) -> DataFrame:
     bronze = ext.filter(F.col("run_date") == date_literal(day)).select(*M.BRONZE_WELL_COLUMNS)
     return clean_wells(bronze, date_literal(day), timestamp_literal(M.clock(day))).drop("SourceFile")
@@ -65,8 +86,8 @@ def well_history_replay(spark: SparkSession, data_dir: str, root: str | None = N
     """The well dimension after merging every extract day in order from the stored dimension."""
     root = root or fresh_dir(spark, "well_history_replay")
     ext = M.extracts(spark, data_dir)
-    return replay(spark, root, "wells", M.gold_inputs(spark, data_dir)["wells"], M.run_dates(ext),
-                  lambda state, day: merge_wells(state, silver_of(ext, day), day, M.clock(day)))
+    return replay_slices(spark, root, "wells", M.gold_inputs(spark, data_dir)["wells"], M.run_dates(ext),
+                         lambda day: well_step(silver_of(ext, day), day, M.clock(day)))
 
 
 def operator_history_replay(spark: SparkSession, data_dir: str, mode: str = "parent",
@@ -74,8 +95,41 @@ def operator_history_replay(spark: SparkSession, data_dir: str, mode: str = "par
     """The operator dimension after merging every extract day in order from the stored dimension."""
     root = root or fresh_dir(spark, "operator_history_replay")
     ext = M.extracts(spark, data_dir)
-    return replay(spark, root, "operators", M.gold_inputs(spark, data_dir)["operators"], M.run_dates(ext),
-                  lambda state, day: merge_operators(state, silver_of(ext, day), day, M.clock(day), mode))
+    return replay_slices(spark, root, "operators", M.gold_inputs(spark, data_dir)["operators"], M.run_dates(ext),
+                         lambda day: operator_step(silver_of(ext, day), day, M.clock(day), mode))
+
+
+def gold_change_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The versions that each day's load opened and closed in both Type 2 dimensions.
+
+    A copy of the warehouse follows by adding the opened and removing the closed rows of one load after
+    the other. Each load's changes are written once to ``<root>/changes/run_date=D``; a stopped run resumes
+    at the first day without them.
+    """
+    root = root or fresh_dir(spark, "gold_change_feed")
+    days = M.run_dates(M.extracts(spark, data_dir))
+    run_all({"operators": lambda: operator_history_replay(spark, data_dir, root=root),
+             "wells": lambda: well_history_replay(spark, data_dir, root=root)})
+    done = progress.finished_days(spark, f"{root}/changes/_progress")
+    for previous, day in zip([None, *days], days):
+        if day not in done:
+            replace_folder(_changes(spark, root, day, previous), dated_path(root, "changes", day))
+            progress.record(spark, f"{root}/changes/_progress", day, "applied")
+    if not days:
+        return spark.createDataFrame([], CHANGE_SCHEMA)
+    rows = spark.read.schema(CHANGE_SCHEMA).option("basePath", f"{root}/changes").parquet(*[dated_path(root, "changes", day) for day in days])
+    return rows.select(*StructType.fromDDL(CHANGE_SCHEMA).names)
+
+
+def _changes(spark: SparkSession, root: str, day: _dt.date, previous: _dt.date | None) -> DataFrame:
+    parts = []
+    for table, dimension in (("operators", "operator"), ("wells", "well")):
+        rows = sliced(root, table).changes(spark, day, previous)
+        held = {f.name: clean_key(f.name) if f.dataType.typeName() == "string" else F.col(f.name) for f in rows.schema}
+        parts.append(rows.select(F.lit(dimension).alias("dimension"), *[
+            held.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in StructType.fromDDL(CHANGE_SCHEMA) if f.name not in ("run_date", "dimension")]))
+    return parts[0].unionByName(parts[1])
 
 
 def price_upsert_replay(spark: SparkSession, data_dir: str, series: str = M.CRUDE_SERIES,

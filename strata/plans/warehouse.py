@@ -8,7 +8,9 @@ Layout under a storage root::
     silver_well/, quarantine_well/run_date=D
     lake_price/run_date=D         typed lake price fact
     staging/silver_wells, staging/oil_price   reloaded every run
-    gold/<table>/run_date=D       state of each gold table after the load of D
+    gold/<table>/run_date=D       state of each gold table after the load of D; of the two
+                                  Type 2 dimensions, the current versions only
+    gold/<dimension>/closed/      versions by the load that expired them
     archive/<table>/run_date=D    the day's exports
     _loads                        one log row per finished load
 
@@ -28,12 +30,12 @@ from strata.functions.parse import date_literal
 from strata.plans import model as M
 from strata.plans import progress
 from strata.plans.parallel import run_all
-from strata.plans.gold import gold_path, refresh_gold, reload_snapshot, summary
+from strata.plans.gold import gold_path, refresh_gold, reload_snapshot, sliced, summary
 from strata.plans.prices import flatten_responses, lake_prices, latest_observations_of
 from strata.plans.reports import trend
 from strata.plans.wells import clean_day, silver_for_day, stage_silver
 from strata.session import fresh_dir
-from strata.sources.catalog import create_namespace, recreate_empty_table, register_table
+from strata.sources.catalog import create_namespace, recreate_empty_table, register_table, register_view
 from strata.sources.files import dated_path, dated_scan, land_dated, replace_folder
 from strata.operators.scd2 import split_current
 
@@ -51,6 +53,8 @@ MODEL_TABLES = {
     "gold.Fact_OilPrice": (M.FACT_PRICE_SCHEMA, "gold/prices/current"),
     "gold.Fact_WellSnapshot": (M.FACT_SNAPSHOT_SCHEMA, "gold/snapshot/current"),
 }
+# The gold tables stored in slices; their catalog names are views over these.
+SLICED = ("operators", "wells")
 # Which stored input table holds the initial state of each gold table.
 MODEL_INPUTS = {"gold.Dim_Operator": "operator_versions", "gold.Dim_Well": "well_versions",
                 "gold.Dim_LicenceStatus": "licence_statuses", "gold.Dim_WellType": "well_types",
@@ -106,14 +110,29 @@ def create_model(spark: SparkSession, data_dir: str, root: str | None = None, pr
                                        "input_schema_matches boolean")
 
 
-def prior_state(spark: SparkSession, data_dir: str, root: str, day: _dt.date) -> dict[str, DataFrame]:
-    """Gold state of the latest logged load before ``day``, else the stored initial tables."""
+def previous_load(spark: SparkSession, root: str, day: _dt.date) -> _dt.date | None:
+    """The latest day before ``day`` whose logged load holds."""
     done = progress.finished_days(spark, f"{root}/_loads")
-    earlier = [d for d, s in done.items() if d < day and s == "applied"]
-    if not earlier:
+    return max((d for d, status in done.items() if d < day and status == "applied"), default=None)
+
+
+def prior_state(spark: SparkSession, data_dir: str, root: str, last: _dt.date | None) -> dict[str, DataFrame]:
+    """Gold state after the load of ``last``, else the stored initial tables."""
+    if last is None:
         return M.gold_inputs(spark, data_dir)
-    last = max(earlier)
-    return {t: spark.read.schema(M.GOLD_SCHEMAS[t]).parquet(gold_path(root, t, last)) for t in M.GOLD_INPUTS}
+    dims = {t: sliced(f"{root}/gold", t).state(spark, last) for t in SLICED}
+    return dims | {t: spark.read.schema(M.GOLD_SCHEMAS[t]).parquet(gold_path(root, t, last)) for t in M.GOLD_INPUTS if t not in SLICED}
+
+
+def versions_on(spark: SparkSession, root: str, table: str, as_of: _dt.date | str) -> DataFrame:
+    """Versions of ``operators`` or ``wells`` in a loaded warehouse that were valid on ``as_of``.
+
+    Only slices that loads closed after that date are read beside the current one.
+    """
+    last = previous_load(spark, root, _dt.date.max)
+    if last is None:
+        raise ValueError(f"no day is loaded below {root}")
+    return sliced(f"{root}/gold", table).valid_on(spark, last, M.as_date(as_of))
 
 
 def export_current(dim: DataFrame, root: str, name: str, day: _dt.date) -> DataFrame:
@@ -147,24 +166,33 @@ def archive_gold(gold: dict[str, DataFrame], root: str, day: _dt.date) -> dict[s
     return run_all(exports)
 
 
+def _name(spark: SparkSession, root: str, day: _dt.date, name: str, prefix: str) -> None:
+    schema, folder = MODEL_TABLES[name]
+    table = folder.split("/")[1]
+    if table in SLICED:
+        register_view(spark, f"{prefix}{name}", sliced(f"{root}/gold", table).view_sql(day))
+    else:
+        register_table(spark, f"{prefix}{name}", gold_path(root, table, day), schema)
+
+
 def publish_gold(spark: SparkSession, root: str, day: _dt.date, prefix: str = "") -> None:
     """Let the catalog's gold tables, where they were created over ``root``, show the load of ``day``."""
-    for name, (schema, folder) in MODEL_TABLES.items():
+    for name in MODEL_TABLES:
         table = f"{prefix}{name}"
         if not name.startswith("gold.") or not spark.catalog.tableExists(table):
             continue
-        place = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name = 'Location'").first()["data_type"]
+        place = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name IN ('Location', 'View Text')").first()["data_type"]
         if f"{root.rstrip('/')}/gold/" in place:
-            register_table(spark, table, gold_path(root, folder.split("/")[1], day), schema)
+            _name(spark, root, day, name, prefix)
 
 
 def name_gold(spark: SparkSession, root: str, day: _dt.date, prefix: str = "") -> None:
     """Name the gold tables as the load of ``day`` left them, and the trend view over them."""
     gold = f"{prefix}gold"
     create_namespace(spark, gold, f"{root}/gold")
-    for name, (schema, folder) in MODEL_TABLES.items():
+    for name in MODEL_TABLES:
         if name.startswith("gold."):
-            register_table(spark, f"{prefix}{name}", gold_path(root, folder.split("/")[1], day), schema)
+            _name(spark, root, day, name, prefix)
     spark.sql(MARKET_TREND_VIEW.format(gold=gold))
 
 
@@ -210,8 +238,10 @@ def _load(spark: SparkSession, data_dir: str, root: str, day: _dt.date, series:
 
     staged = run_all({"wells": well_branch, "prices": price_branch})["wells"]
     staged_prices = spark.read.schema(M.STAGING_PRICE_SCHEMA).parquet(staged_prices_path)
-    out = refresh_gold(prior_state(spark, data_dir, root, day), staged, staged_prices, day, now, root, mode)
-    archive_gold({t: df for t, (df, _) in out.items()}, root, day)
+    last = previous_load(spark, root, day)
+    out = refresh_gold(prior_state(spark, data_dir, root, last), staged, staged_prices, day, now, root, mode, last)
+    current = {t: sliced(f"{root}/gold", t).current(spark, day) for t in SLICED}
+    archive_gold({t: df for t, (df, _) in out.items()} | current, root, day)
     progress.record(spark, f"{root}/_loads", day, "applied", out["prices"][1])
     return summary(spark, out, day)
 

@@ -22,9 +22,10 @@ def day_suffix(run_date: _dt.date | str) -> str:
 
 def _forget(spark: SparkSession, name: str) -> None:
     """Remove a catalog entry; refuse a managed table, whose files would go with it."""
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+    kind = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+    if kind == "MANAGED":
         raise ValueError(f"{name} is a managed table; only external tables are replaced")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS {name}")
 
 
 def register_table(spark: SparkSession, name: str, path: str, schema: StructType | None = None) -> None:
@@ -39,6 +40,12 @@ def register_table(spark: SparkSession, name: str, path: str, schema: StructType
         spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
 
+def register_view(spark: SparkSession, name: str, query: str) -> None:
+    """Let the catalog name stand for a query, replacing any earlier entry."""
+    _forget(spark, name)
+    spark.sql(f"CREATE VIEW {name} AS {query}")
+
+
 def ctas_replace(df: DataFrame, name: str, path: str) -> DataFrame:
     """Write a query result to ``path`` (replacing the folder) and register it as ``name``."""
     replace_folder(df, path)

@@ -47,7 +47,7 @@ def test_gold_refresh_writes_the_expected_tables(spark, inputs, scratch):
     assert {r.table_name: (r.row_count, r.status) for r in out.collect()} == {
         "operators": (3, "applied"), "wells": (2, "applied"), "statuses": (2, "applied"), "types": (1, "applied"),
         "prices": (2, "applied"), "snapshot": (2, "applied")}
-    operators = spark.read.parquet(f"{scratch}/lake/gold/operators/run_date={D1}").collect()
+    operators = gold.sliced(f"{scratch}/lake/gold", "operators").state(spark, D1).collect()
     assert {(r.OperatorCode, r.LicenseeCode, r.Effective_From, r.Effective_To, r.Is_Current) for r in operators} == {
         ("P0001", "OLD", D0, D1, False), ("P0001", "L0001", D1, OPEN, True), ("P0002", "L0001", D1, OPEN, True)}
     prices = spark.read.parquet(f"{scratch}/lake/gold/prices/run_date={D1}").collect()

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import model as M
-from strata.plans import prices, replay, warehouse, wells
+from strata.plans import gold, prices, replay, warehouse, wells
 from strata.plans.extracts import reject_counts
 from strata.streaming.wells import count_rejects, current_counts, read_sink, route_stream
 from strata.streaming.sources import land_by_day, stream_days
@@ -94,17 +94,17 @@ def rows_without_keys(df):
     return canon(df.select(*cols).collect())
 
 
-def test_replay_resumes_after_a_stop(spark, data_root, scratch):
+@pytest.mark.parametrize("fold, step", [
+    (replay.replay, lambda ext: lambda state, d: gold.merge_wells(state, replay.silver_of(ext, d), d, M.clock(d))),
+    (replay.replay_slices, lambda ext: lambda d: gold.well_step(replay.silver_of(ext, d), d, M.clock(d)))])
+def test_replay_resumes_after_a_stop(spark, data_root, scratch, fold, step):
     data_dir = f"{data_root}/sf0.001"
     ext = M.extracts(spark, data_dir)
     days = M.run_dates(ext)
     initial = M.gold_inputs(spark, data_dir)["wells"]
-
-    def step(state, d):
-        return replay.merge_wells(state, replay.silver_of(ext, d), d, M.clock(d))
-    replay.replay(spark, f"{scratch}/stopped", "wells", initial, days[:2], step)
-    resumed = replay.replay(spark, f"{scratch}/stopped", "wells", initial, days, step)
-    clean = replay.replay(spark, f"{scratch}/clean", "wells", initial, days, step)
+    fold(spark, f"{scratch}/stopped", "wells", initial, days[:2], step(ext))
+    resumed = fold(spark, f"{scratch}/stopped", "wells", initial, days, step(ext))
+    clean = fold(spark, f"{scratch}/clean", "wells", initial, days, step(ext))
     assert rows_without_keys(resumed) == rows_without_keys(clean)
     keys = [r.Well_SK for r in resumed.collect()]
     assert len(keys) == len(set(keys))
@@ -117,8 +117,8 @@ def test_pair_mode_replay_of_the_same_day_changes_nothing(spark, data_root):
     ext = M.extracts(spark, data_dir)
     d = M.run_dates(ext)[0]
     staged = replay.silver_of(ext, d)
-    once = replay.merge_operators(M.gold_inputs(spark, data_dir)["operators"], staged, d, M.clock(d), "pair")
-    twice = replay.merge_operators(once, staged, d, M.clock(d), "pair")
+    once = gold.merge_operators(M.gold_inputs(spark, data_dir)["operators"], staged, d, M.clock(d), "pair")
+    twice = gold.merge_operators(once, staged, d, M.clock(d), "pair")
     assert canon(once.collect()) == canon(twice.collect())
 
 
@@ -253,3 +253,13 @@ def test_catalog_shows_the_loaded_day(spark, data_root, scratch):
     assert sorted(shown) == sorted(counts.values()) and min(shown) > 0
     view = spark.table("t9_gold.vw_WellMarketTrend").collect()
     assert view and {r.SnapshotDate for r in view} == {day}
+
+
+def test_prices_are_rounded_once(spark, scratch):
+    """1.00499999999999 is nearer to 1.00; rounding it to ten places first would make it 1.01."""
+    d, t = _dt.date(2026, 11, 2), _dt.datetime(2026, 11, 2, 7)
+    bodies = [page([record("2026-10-30", "1.00499999999999")]), page([record("2026-10-30", "1.00")]), page([record("2026-10-30", 1.005)])]
+    rows = responses(spark, [(k, d, "S" if k < 2 else "T", 0, t + _dt.timedelta(hours=-k), 200, body) for k, body in enumerate(bodies)])
+    rows.write.parquet(f"{scratch}/price_responses.parquet")
+    assert {r.series_id: str(r.value) for r in prices.latest_price_per_series(spark, scratch).collect()} == {"S": "1.00", "T": "1.01"}
+    assert prices.price_revisions(spark, scratch).count() == 0
