@@ -54,30 +54,38 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(mean + self.bias, -30, 30)))
 
 
+def _bags(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct buckets of every text and their shares of its runs."""
+    for part in chunks(pa.record_batch([pa.array(texts, pa.string())], ["text"]), "text"):
+        buckets, starts = _features(part["text"])
+        for a, b in zip(starts[:-1], starts[1:]):
+            ids, n = np.unique(buckets[a:b], return_counts=True)
+            yield ids.astype(np.int32), (n / max(b - a, 1)).astype(np.float32)
+
+
 def fit(texts: list[str], labels: list[int], seed: int = 5) -> ToxicityModel:
     """Train embeddings and softmax jointly by stochastic gradient steps."""
     rng = np.random.default_rng(seed)
-    docs, y, spread = [], np.array(labels, dtype=np.int64), np.zeros(2**BITS, dtype=np.int64)
-    for part in chunks(pa.record_batch([pa.array(texts, pa.string())], ["text"]), "text"):
-        buckets, starts = _features(part["text"])
-        counted = [np.unique(buckets[a:b], return_counts=True) for a, b in zip(starts[:-1], starts[1:])]
-        # One array per part: many small ones would hold on to the driver's memory after the fit.
-        ids = np.concatenate([i for i, _ in counted]).astype(np.int32)
-        share = np.concatenate([n / max(n.sum(), 1) for _, n in counted]).astype(np.float32)
-        spread += np.bincount(ids, minlength=2**BITS)
-        ends = np.cumsum([len(i) for i, _ in counted])
-        docs += zip(np.split(ids, ends[:-1]), np.split(share, ends[:-1]))
-    common = spread >= min(MIN_DOCS, len(docs) // 10)
+    y, spread = np.array(labels, dtype=np.int64), np.zeros(2**BITS, dtype=np.int64)
+    for ids, _ in _bags(texts):
+        spread[ids] += 1
+    common = spread >= min(MIN_DOCS, len(texts) // 10)
+    # Texts are read twice, so that all bags fit in two arrays of known size. Many small ones
+    # would hold on to the driver's memory after the fit.
+    size, ends = int(spread[common].sum()), [0]
+    all_ids, all_shares = np.empty(size, dtype=np.int32), np.empty(size, dtype=np.float32)
+    for ids, share in _bags(texts):
+        chosen = common[ids]
+        ends.append(ends[-1] + int(chosen.sum()))
+        all_ids[ends[-2]:ends[-1]], all_shares[ends[-2]:ends[-1]] = ids[chosen], share[chosen]
     embeddings = rng.normal(0, 0.1, (2**BITS, DIMENSIONS)).astype(np.float32)
     embeddings[~common] = 0
     softmax = rng.normal(0, 1, (DIMENSIONS, 2)).astype(np.float32)
     bias = np.log(np.bincount(y, minlength=2) + 1.0)
     for epoch in range(EPOCHS):
         rate = 1 - epoch / EPOCHS
-        for k in rng.permutation(len(docs)):
-            ids, share = docs[k]
-            chosen = common[ids]
-            ids, share = ids[chosen], share[chosen]
+        for k in rng.permutation(len(texts)):
+            ids, share = (x[ends[k]:ends[k + 1]] for x in (all_ids, all_shares))
             hidden = share @ embeddings[ids]
             logits = hidden @ softmax + bias
             error = np.exp(logits - logits.max())
