@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.parse import PLAIN_NUMBER, date_literal, plain_decimal, strict_date, timestamp_literal
 from strata.operators.asof import asof_lookup
+from strata.operators.scd2 import OPEN_END
 from strata.plans import model as M
 from strata.plans.wells import silver_for_day
 from strata.plans.extracts import licensed_by_month
@@ -122,6 +123,32 @@ def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
             .filter(F.col("distinct_values") > 1))
 
 
+def vintages(points: DataFrame) -> DataFrame:
+    """When each value of a series' day was known, from typed ``points`` of all runs.
+
+    A run's value is that of its response fetched last, ties taking the greatest. It is known from its run on
+    until a later run brings another one. Returns ``series_id``, ``price_date``, ``known_from``, ``known_to``, ``value``.
+    """
+    runs = (points.filter(F.col("cents").isNotNull()).groupBy("series_id", "price_date", "run_date")
+            .agg(F.max(F.struct("fetched_at", "cents"))["cents"].alias("value")))
+    later = Window.partitionBy("series_id", "price_date").orderBy("run_date")
+    return (runs.withColumn("before", F.lag("value").over(later))
+            .filter(F.col("before").isNull() | (F.col("before") != F.col("value")))
+            .select("series_id", "price_date", F.col("run_date").alias("known_from"),
+                    F.coalesce(F.lead("run_date").over(later), date_literal(OPEN_END)).alias("known_to"), "value"))
+
+
+def prices_known_on(versions: DataFrame, day: _dt.date | str) -> DataFrame:
+    """The price of every series' day as a report on ``day`` could know it."""
+    at = date_literal(day)
+    return versions.filter((F.col("known_from") <= at) & (F.col("known_to") > at)).select("series_id", "price_date", "value")
+
+
+def price_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price with the time it was the latest known, over all landed responses."""
+    return vintages(parsed_points(price_json_flatten(spark, data_dir)))
+
+
 def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekdays inside each series' observed span with no valid price in any response.
 

@@ -6,10 +6,11 @@ import pytest
 
 from strata.oracles import ORACLES
 from strata import streaming
-from strata.plans import dimensions, extracts, gold, prices, replay, reports, warehouse, wells
+from strata.plans import (dimensions, extracts, gold, neighbours, prices, replay, reports, spelling, timeline, warehouse,
+                          wells)
 from tests.compare import assert_same_rows, duck
 
-MODULES = [wells, extracts, prices, gold, reports, dimensions, warehouse, replay, streaming]
+MODULES = [wells, extracts, prices, gold, reports, dimensions, warehouse, replay, streaming, spelling, timeline, neighbours]
 
 
 def job(name):
