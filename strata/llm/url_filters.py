@@ -67,8 +67,8 @@ def path_templates(shapes: DataFrame) -> DataFrame:
     """Place every path shape of a host in the tree of its templates.
 
     ``shapes`` has one row per ``host`` and ``shape``. A segment with too many different
-    siblings under one parent becomes ``*``. Adds ``branch``, the template up to its last
-    fixed segment, and ``leaf``, that segment with what follows it.
+    siblings under one parent becomes ``*``. Adds the whole ``template``, ``branch``, the
+    template up to its last fixed segment, and ``leaf``, that segment with what follows it.
     """
     parts = F.split("shape", "/")
     steps = shapes.select("host", "shape", F.posexplode(parts).alias("depth", "segment")).withColumn(
@@ -83,7 +83,7 @@ def path_templates(shapes: DataFrame) -> DataFrame:
     return (templates.withColumn("last", last)
             .withColumn("branch", F.array_join(F.slice("template", 1, F.col("last")), "/"))
             .withColumn("leaf", F.array_join(F.slice("template", F.col("last") + 1, F.size("template")), "/"))
-            .select("host", "shape", "branch", "leaf"))
+            .select("host", "shape", F.array_join("template", "/").alias("template"), "branch", "leaf"))
 
 
 def path_shape(path: Column) -> Column:
@@ -91,34 +91,53 @@ def path_shape(path: Column) -> Column:
     return F.array_join(F.transform(F.split(path, "/", LEVELS), lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s)), "/")
 
 
-def template_purity(labelled: DataFrame) -> DataFrame:
+def smoothed_share(blocked: Column, n: Column, prior: float | None) -> Column:
+    """Blocked share of ``n`` pages, drawn towards ``prior`` the more the fewer they are."""
+    return (blocked + PRIOR_PAGES * F.lit(prior).cast("double")) / (n + PRIOR_PAGES)
+
+
+def template_purity(labelled: DataFrame, prior: float | None) -> DataFrame:
     """Smoothed blocked share of every template seen in ``labelled``.
 
     ``labelled`` has ``host``, ``branch``, ``leaf``, and ``n`` labelled pages of which
     ``blocked`` are blocked. A leaf whose share does not differ clearly from its siblings'
-    is merged with them and takes their pooled share. Shares are smoothed towards that of
-    all labelled pages.
+    is merged with them and takes their pooled share. Shares are smoothed towards
+    ``prior``, that of all labelled pages.
     """
-    total = labelled.agg((F.sum("blocked") / F.sum("n")).alias("prior"))
     pooled = labelled.groupBy("host", "branch").agg(F.sum("n").alias("all_n"), F.sum("blocked").alias("all_blocked"))
     share = F.col("all_blocked") / F.col("all_n")
     error = F.sqrt(F.greatest(share * (1 - share), F.lit(0.25) / F.col("all_n")) / F.col("n"))
     alike = F.abs(F.col("blocked") / F.col("n") - share) <= MERGE_ERRORS * error
     shares = labelled.join(pooled, ["host", "branch"]).withColumn("alike", alike)
     merged = shares.filter("alike").groupBy("host", "branch").agg(F.sum("n").alias("merged_n"), F.sum("blocked").alias("merged_blocked"))
-    prior = total.first()["prior"]
     blocked = F.when(F.col("alike"), F.col("merged_blocked")).otherwise(F.col("blocked"))
     n = F.when(F.col("alike"), F.col("merged_n")).otherwise(F.col("n"))
     return shares.join(merged, ["host", "branch"], "left").select(
-        "host", "branch", "leaf", ((blocked + PRIOR_PAGES * F.lit(prior)) / (n + PRIOR_PAGES)).alias("blocked_share"))
+        "host", "branch", "leaf", smoothed_share(blocked, n, prior).alias("blocked_share"))
+
+
+def surrounding_purity(templates: DataFrame, prior: float | None) -> DataFrame:
+    """Smoothed blocked share for templates without labelled pages: that of the nearest labelled branch.
+
+    ``templates`` has ``host``, ``template``, ``n`` and ``blocked``. Every labelled template counts for all
+    branches above it, up to the whole host. A host without labelled pages gives no rows.
+    """
+    parts = F.split("template", "/")
+    above = F.posexplode(F.transform(F.sequence(F.lit(1), F.size(parts)), lambda k: F.array_join(F.slice(parts, 1, k), "/"))).alias("depth", "around")
+    known = (templates.filter("n > 0").select("host", "n", "blocked", above).groupBy("host", "depth", "around")
+             .agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked")))
+    return (templates.filter("n = 0").select("host", "template", above).join(known, ["host", "depth", "around"])
+            .groupBy("host", "template").agg(F.max(F.struct("depth", "blocked", "n")).alias("near"))
+            .select("host", "template", smoothed_share(F.col("near.blocked"), F.col("near.n"), prior).alias("around_share")))
 
 
 def judge(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", rules: tuple[UrlRule, ...] = RULES) -> DataFrame:
     """Verdict on every page: the longest fitting rule's, else that of its path template.
 
     Pages that a rule decides are the labelled examples from which the templates of each
-    host learn; a template without any is allowed. Returns ``page_id``, ``host``, ``path``,
-    ``rule``, ``verdict`` and ``blocked_share`` (NULL without labelled pages). A NULL URL or
+    host learn. A template without any takes the share of the nearest branch that has some; on a
+    host without any, all pages are allowed. Returns ``page_id``, ``host``, ``path``, ``rule``,
+    ``verdict`` and ``blocked_share`` (NULL on hosts without labelled pages). A NULL URL or
     one without ``://`` has an empty host and path, fits no rule and is allowed. Repeated
     rows are judged alike.
     """
@@ -130,7 +149,12 @@ def judge(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", rules
     templates = materialise(shapes.join(path_templates(shapes), ["host", "shape"]))
     labelled = (templates.filter("n > 0").groupBy("host", "branch", "leaf")
                 .agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked")))
-    shares = templates.select("host", "shape", "branch", "leaf").join(template_purity(labelled), ["host", "branch", "leaf"])
+    prior = templates.agg(F.sum("blocked") / F.nullif(F.sum("n"), F.lit(0))).first()[0]
+    whole = materialise(templates.groupBy("host", "template").agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked")))
+    shares = (templates.select("host", "shape", "template", "branch", "leaf")
+              .join(template_purity(labelled, prior), ["host", "branch", "leaf"], "left")
+              .join(surrounding_purity(whole, prior), ["host", "template"], "left")
+              .select("host", "shape", F.coalesce("blocked_share", "around_share").alias("blocked_share")))
     return placed.join(shares, ["host", "shape"], "left").select(
         "page_id", "host", "path", F.col("match.rule").alias("rule"),
         F.coalesce("match.verdict", F.when(F.col("blocked_share") >= REJECT_SHARE, "block").otherwise("allow")).alias("verdict"),
