@@ -69,7 +69,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", siz
     ``copies`` is how often the document is taken. Whole documents are taken until the next
     one would lead further from the target than it leaves it, so a source ends within half
     a document of its target. The same rows and seed give the same mix. A document without
-    words has size 0 and is never taken; a NULL source is a source; a NULL or non-positive
+    words has size 0 and is never taken; an existing column ``mix`` is replaced; a NULL source is a source; a NULL or non-positive
     quality weight counts as 0.01; rows that repeat an id are taken alike.
 
     One source may hold most rows: its sampling order is cut into slices that are summed
@@ -81,15 +81,15 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", siz
     drawn = materialise(docs.select(F.col(source_col).alias("source"), F.col(id_col).alias("id"),
                                     size.alias("size"), place.alias("place"))
                         .withColumn("slice", _slice(F.col("place"))))
-    plan = materialise(_plan(drawn, weights, max_epochs).select(F.struct("*").alias("plan")))
+    plan = materialise(_plan(drawn, weights, max_epochs).select(F.struct("*").alias("__plan")))
     if plan.count() <= BROADCAST_SOURCES:
         plan = F.broadcast(plan)
     rows = docs.withColumn("mix", F.struct(size.alias("size"), place.alias("place"), F.col(id_col).alias("id")))
-    early = (_slice(F.col("mix.place")) < F.col("plan.cut_slice")) | (F.struct("mix.place", "mix.id") <= F.col("plan.last"))
-    return rows.join(plan, F.col(source_col).eqNullSafe(F.col("plan.of"))).withColumn("mix", F.struct(
-        F.col("mix.size"), F.col("plan.source_size"), F.col("plan.target"),
+    early = (_slice(F.col("mix.place")) < F.col("__plan.cut_slice")) | (F.struct("mix.place", "mix.id") <= F.col("__plan.last"))
+    return rows.join(plan, F.col(source_col).eqNullSafe(F.col("__plan.of"))).withColumn("mix", F.struct(
+        F.col("mix.size"), F.col("__plan.source_size"), F.col("__plan.target"),
         F.when(F.col("mix.size") == 0, F.lit(0))
-        .otherwise(F.col("plan.epochs") + F.coalesce(early, F.lit(False)).cast("int")).alias("copies"))).drop("plan")
+        .otherwise(F.col("__plan.epochs") + F.coalesce(early, F.lit(False)).cast("int")).alias("copies"))).drop("__plan")
 
 
 def _slice(place: Column) -> Column:

@@ -220,8 +220,9 @@ def encoded(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", pat
 
 
 def decoded(rows: DataFrame, pieces_col: str = "pieces", text_col: str = "text", path: str | None = None) -> DataFrame:
-    """Add the text of a column of piece ids; NULL pieces give an empty text."""
+    """Add the text of a column of piece ids, in place of a column of that name; NULL pieces give an empty text."""
     model = read_model(path)
+    rows = rows.drop(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = compiled(model)

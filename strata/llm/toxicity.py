@@ -109,7 +109,11 @@ def fit_sample(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOC
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
-    """Add the probability that a document is toxic to every row; NULL counts as an empty text."""
+    """Add the probability that a document is toxic to every row; NULL counts as an empty text.
+
+    A column that already has the name of the score is replaced.
+    """
+    docs = docs.drop(score_col)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -195,6 +195,8 @@ def test_pieces_equal_the_library_and_decode_back(docs, empty):
         assert list(ids) == library.encode(text) and transducer.decode(ids) == text
     back = pieces.decoded(pieces.encoded(docs)).collect()
     assert sorted(r.text for r in back) == sorted(x[1] or "" for x in ODD) and all(r.restored for r in back)
+    again = pieces.decoded(pieces.encoded(docs).withColumn("text", F.lit("old"))).collect()
+    assert sorted(r.text for r in again) == sorted(x[1] or "" for x in ODD)
     assert pieces.encoded(empty).count() == 0
 
 
@@ -209,6 +211,20 @@ def test_url_rules_and_templates(spark):
     assert url_filters.judge(spark.createDataFrame([], "page_id long, url string")).count() == 0
 
 
+def test_templates_decide_pages_without_a_rule(spark):
+    rules = (url_filters.UrlRule("block", "bad.com", "/ads/"), url_filters.UrlRule("allow", "bad.com", "/news/"),
+             url_filters.UrlRule("block", "worse.com", "/shop/"), url_filters.UrlRule("allow", "good.com", "/a/"))
+    urls = ([f"http://bad.com/ads/{k}" for k in range(60)] + [f"http://bad.com/news/{k}" for k in range(60)]
+            + [f"http://worse.com/shop/x/{k}" for k in range(90)] + [f"http://good.com/a/{k}" for k in range(90)])
+    asked = {"http://bad.com/ads": "block", "http://bad.com/news": "allow", "http://bad.com/other/page": "allow",
+             "http://worse.com/cart/1": "block", "http://worse.com": "block", "http://good.com/b": "allow", "http://new.com/ads/1": "allow"}
+    judged = url_filters.judge(spark.createDataFrame(list(enumerate([*urls, *asked])), "page_id long, url string"), rules=rules).collect()
+    assert len(judged) == len(urls) + len(asked)
+    got = {r.page_id - len(urls): r for r in judged if r.page_id >= len(urls)}
+    assert {url: got[k].verdict for k, url in enumerate(asked)} == asked and all(r.rule is None for r in got.values())
+    assert got[6].blocked_share is None and 0.4 < got[2].blocked_share < 0.8
+
+
 def test_mix_reaches_its_targets(spark, docs, empty):
     rng = random.Random(3)
     rows = [(k, "w " * rng.randint(1, 40), "big" if k % 3 else "small" if k % 2 else None) for k in range(2000)]
@@ -221,6 +237,8 @@ def test_mix_reaches_its_targets(spark, docs, empty):
         assert abs(sum(r.copies * r.size for r in taken if r.source == source) - target) <= 40
     assert max(r.copies for r in taken) <= mixing.MAX_EPOCHS
     assert mixing.mixed_rows(df).count() == sum(r.copies for r in taken)
+    clashing = mixing.mix(docs.withColumns({"plan": F.lit("own"), "mix": F.lit(1)}))
+    assert {(r.plan, r.mix.size > 0) for r in clashing.filter("doc_id = 1").collect()} == {("own", True)}
     assert mixing.mix(docs).count() == len(ODD) and mixing.mixed_rows(docs).columns == docs.columns and mixing.mix(empty).count() == 0
 
 
@@ -241,6 +259,7 @@ def test_toxicity_catches_an_unseen_misspelling(docs, empty):
     model = toxicity.fit(texts, [int(k % 4 == 0) for k in range(400)])
     scores = model.scores(pa.array([text("scoundrell"), text(""), "", None]))
     assert scores[0] > 0.5 > scores[1] and np.all((scores >= 0) & (scores <= 1))
-    scored = toxicity.with_toxicity(docs.drop("score"), model)
-    assert scored.count() == len(ODD) and toxicity.with_toxicity(empty.drop("score"), model).count() == 0
+    scored = toxicity.with_toxicity(docs, model)
+    assert sorted(scored.columns) == sorted(docs.columns) and all(0 <= r.score <= 1 for r in scored.collect())
+    assert scored.count() == len(ODD) and toxicity.with_toxicity(empty, model).count() == 0
     assert toxicity.without_toxic(docs, model).columns == docs.columns
