@@ -39,15 +39,14 @@ def next_day(days: list) -> Column:
     return F.element_at(F.create_map(*pairs), F.col("run_date"))
 
 
-def sided(spark: SparkSession, ext: DataFrame, tuples: DataFrame, keys: list[str], colocate: bool = False) -> DataFrame:
+def sided(spark: SparkSession, ext: DataFrame, tuples: DataFrame, keys: list[str]) -> DataFrame:
     """For each comparison day ``d`` and ``keys``, which side each distinct tuple is on.
 
     ``tuples`` has ``run_date``, ``keys`` and a column ``t``. A tuple of day x counts
     as "current" for d = x and as "previous" for d = the day after x; ``side`` is
     1 (current only), 2 (previous only) or 3 (both). The first day is never a
     comparison day. Repeats need no distinct first: the grouped OR folds them,
-    partially on the map side. ``colocate`` shuffles by day and ``keys`` first, so that
-    later aggregations by them need no shuffle of their own; for keys without hot values.
+    partially on the map side.
     """
     days = M.run_dates(ext)
     first = days[0] if days else None
@@ -56,8 +55,6 @@ def sided(spark: SparkSession, ext: DataFrame, tuples: DataFrame, keys: list[str
                                  F.struct(next_day(days).alias("d"), F.lit(2).alias("side"))))
     both = (rows.select(*keys, "t", compared.alias("c")).select("c.*", *keys, "t")
             .filter(F.col("d").isNotNull() & (F.col("d") > F.lit(first))))
-    if colocate:
-        both = both.repartition("d", *keys)
     return both.groupBy("d", *keys, "t").agg(F.bit_or("side").alias("side"))
 
 
@@ -95,8 +92,8 @@ def daily_quarantine_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_well_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well ids seen more than once in one extract, with how many distinct versions they have."""
-    # One shuffle: rows that meet by well also meet by well and content.
-    ext = identified(M.extracts(spark, data_dir)).repartition("run_date", "well_id")
+    # Equal rows fold before the shuffle, so an id on many rows never sends them all to one task.
+    ext = identified(M.extracts(spark, data_dir))
     versions = ext.groupBy("run_date", "well_id", *M.BRONZE_WELL_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return (versions.groupBy("run_date", "well_id")
             .agg(F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
@@ -112,7 +109,7 @@ def extract_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     ext = M.extracts(spark, data_dir)
     rows = identified(ext)
     full = rows.select("run_date", "well_id", F.struct(*M.BRONZE_WELL_COLUMNS).alias("t"))
-    full_sides = sided(spark, ext, full, ["well_id"], colocate=True)
+    full_sides = sided(spark, ext, full, ["well_id"])
     # One chain of partial aggregations: full rows -> tracked tuples -> wells. A tracked
     # tuple is on a side when some full row carrying it is, so its side is the OR of
     # those rows' sides; the full-row counts ride along and are summed per well.
