@@ -197,46 +197,76 @@ def name_gold(spark: SparkSession, root: str, day: _dt.date, prefix: str = "") -
 
 
 def load_day(spark: SparkSession, data_dir: str, root: str, day: _dt.date, series: str = M.CRUDE_SERIES,
-             mode: str = "parent", prefix: str = "") -> DataFrame:
+             mode: str = "parent", prefix: str = "", landed: bool = False, following: _dt.date | None = None) -> DataFrame:
     """One full daily load of ``day`` into ``root``; returns (run_date, table_name, row_count, status).
 
     Days loaded after ``day`` rest on the state that this load replaces. They are logged as
     stale first, so no later load starts from them, and a load reloads stale days before it.
+    With ``following`` that day's batch is landed meanwhile; its own load is then told that it is ``landed``.
     """
     log = f"{root}/_loads"
     done = progress.finished_days(spark, log)
     for later in sorted(d for d, status in done.items() if d > day and status == "applied"):
         progress.record(spark, log, later, "stale", f"{day} is loaded again")
     for earlier in sorted(d for d, status in done.items() if d < day and status == "stale"):
-        _load(spark, data_dir, root, earlier, series, mode)
-    result = _load(spark, data_dir, root, day, series, mode)
-    publish_gold(spark, root, day, prefix)
+        _land(spark, data_dir, root, earlier, series)
+        _refresh(spark, data_dir, root, earlier, series, mode)
+    if not landed:
+        _land(spark, data_dir, root, day, series)
+
+    def refresh() -> DataFrame:
+        result = _refresh(spark, data_dir, root, day, series, mode)
+        publish_gold(spark, root, day, prefix)
+        return result
+
+    ahead = {"following": lambda: _land(spark, data_dir, root, following, series)} if following else {}
+    return run_all({"day": refresh} | ahead)["day"]
+
+
+def load_days(spark: SparkSession, data_dir: str, root: str, days: list[_dt.date], series: str = M.CRUDE_SERIES,
+              prefix: str = "") -> DataFrame | None:
+    """Load ``days`` in order; returns the last summary.
+
+    What a day lands and cleans doesn't depend on the gold tables, so it is done while the day before refreshes them.
+    """
+    result = None
+    for i, day in enumerate(days):
+        result = load_day(spark, data_dir, root, day, series, prefix=prefix, landed=i > 0,
+                          following=days[i + 1] if i + 1 < len(days) else None)
     return result
 
 
-def _load(spark: SparkSession, data_dir: str, root: str, day: _dt.date, series: str, mode: str) -> DataFrame:
-    now = M.clock(day)
+def _land(spark: SparkSession, data_dir: str, root: str, day: _dt.date, series: str) -> None:
+    """Land the day's extract and price pages, and write what is cleaned from them."""
     ext = M.extracts(spark, data_dir).filter(F.col("run_date") == date_literal(day))
     pages = M.responses(spark, data_dir).filter(F.col("run_date") == date_literal(day))
-    run_all({"wells": lambda: land_dated(ext.select(*M.BRONZE_WELL_COLUMNS), root, "bronze_well", day),
-             "pages": lambda: land_dated(pages, root, "bronze_price_pages", day)})
-    bronze_wells = dated_scan(spark, root, "bronze_well", day, M.BRONZE_WELL_SCHEMA)
-    flat = flatten_responses(dated_scan(spark, root, "bronze_price_pages", day, RESPONSE_SCHEMA))
-    staged_prices_path = f"{root}/staging/oil_price"
 
-    def price_branch() -> None:
-        series_rows = flat.filter(F.col("series_id") == F.lit(series))
+    def wells() -> None:
+        land_dated(ext.select(*M.BRONZE_WELL_COLUMNS), root, "bronze_well", day)
+        clean_day(spark, dated_scan(spark, root, "bronze_well", day, M.BRONZE_WELL_SCHEMA), day, root)
+
+    def prices() -> None:
+        land_dated(pages, root, "bronze_price_pages", day)
+        series_rows = _landed_prices(spark, root, day).filter(F.col("series_id") == F.lit(series))
         land_dated(series_rows.select(*M.BRONZE_PRICE_FIELDS), root, "bronze_price", day)
         bronze_prices = dated_scan(spark, root, "bronze_price", day, M.BRONZE_PRICE_SCHEMA)
-        run_all({"lake": lambda: land_dated(lake_prices(bronze_prices, now), root, "lake_price", day),
-                 "staging": lambda: replace_folder(latest_observations_of(flat, day, series, now),
-                                                   staged_prices_path)})
+        land_dated(lake_prices(bronze_prices, M.clock(day)), root, "lake_price", day)
+
+    run_all({"wells": wells, "prices": prices})
+
 
-    def well_branch() -> DataFrame:
-        silver_path, _ = clean_day(spark, bronze_wells, day, root)
-        return stage_silver(spark, silver_path, f"{root}/staging/silver_wells")
+def _landed_prices(spark: SparkSession, root: str, day: _dt.date) -> DataFrame:
+    return flatten_responses(dated_scan(spark, root, "bronze_price_pages", day, RESPONSE_SCHEMA))
 
-    staged = run_all({"wells": well_branch, "prices": price_branch})["wells"]
+
+def _refresh(spark: SparkSession, data_dir: str, root: str, day: _dt.date, series: str, mode: str) -> DataFrame:
+    """Stage the landed day, refresh the gold tables from it, archive them and log the load."""
+    now = M.clock(day)
+    staged_prices_path = f"{root}/staging/oil_price"
+    staged = run_all({
+        "wells": lambda: stage_silver(spark, dated_path(root, "silver_well", day), f"{root}/staging/silver_wells"),
+        "prices": lambda: replace_folder(latest_observations_of(_landed_prices(spark, root, day), day, series, now), staged_prices_path),
+    })["wells"]
     staged_prices = spark.read.schema(M.STAGING_PRICE_SCHEMA).parquet(staged_prices_path)
     last = previous_load(spark, root, day)
     out = refresh_gold(prior_state(spark, data_dir, root, last), staged, staged_prices, day, now, root, mode, last)
@@ -258,11 +288,7 @@ def rerun(spark: SparkSession, data_dir: str, root: str, day: _dt.date,
           series: str = M.CRUDE_SERIES) -> DataFrame:
     """Re-run ``day`` and then every later day already loaded, in order; returns the last summary."""
     done = progress.finished_days(spark, f"{root}/_loads")
-    days = [day] + sorted(d for d in done if d > day)
-    result = None
-    for d in days:
-        result = load_day(spark, data_dir, root, d, series)
-    return result
+    return load_days(spark, data_dir, root, [day] + sorted(d for d in done if d > day), series)
 
 
 def daily_load_rerun(spark: SparkSession, data_dir: str, run_date: _dt.date | str | None = None,
@@ -277,8 +303,7 @@ def daily_load_rerun(spark: SparkSession, data_dir: str, run_date: _dt.date | st
     ext = M.extracts(spark, data_dir)
     day = M.pick_day(ext, run_date, latest=False)
     later = [d for d in M.run_dates(ext) if d > day]
-    for d in [day] + later:
-        load_day(spark, data_dir, root, d, series)
+    load_days(spark, data_dir, root, [day] + later, series)
     return rerun(spark, data_dir, root, day, series)
 
 
@@ -295,9 +320,10 @@ def warehouse_catch_up(spark: SparkSession, data_dir: str, root: str | None = No
     if not days:
         gold = M.gold_inputs(spark, data_dir)
         return trend(spark.createDataFrame([], M.FACT_SNAPSHOT_SCHEMA), gold["prices"], gold["operators"])
-    for day in days:
-        if progress.finished_days(spark, f"{root}/_loads").get(day) != "applied":
-            load_day(spark, data_dir, root, day, series, prefix=prefix)
+    done = progress.finished_days(spark, f"{root}/_loads")
+    # A load outdates all later ones, so everything from the first unfinished day on is loaded.
+    first = next((i for i, day in enumerate(days) if done.get(day) != "applied"), len(days))
+    load_days(spark, data_dir, root, days[first:], series, prefix)
     name_gold(spark, root, days[-1], prefix)
     snapshots = spark.read.schema(M.FACT_SNAPSHOT_SCHEMA).parquet(*[gold_path(root, "snapshot", day) for day in days])
     return trend(snapshots, spark.table(f"{prefix}gold.Fact_OilPrice"), spark.table(f"{prefix}gold.Dim_Operator"))
