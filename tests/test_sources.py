@@ -7,6 +7,8 @@ import os
 
 import pytest
 
+from strata.plans import warehouse
+from strata.sources import files
 from strata.sources.catalog import ctas_replace, day_suffix, staging_reload
 from strata.sources.files import dated_path, dated_scan, land_dated, recursive_scan, write_and_read_back
 from strata.sources.jdbc import table_extract
@@ -57,3 +59,21 @@ def test_table_extract_needs_exactly_one_of_table_and_query(spark):
         table_extract(spark, "jdbc:unused", table="a.b", query="select 1")
     with pytest.raises(ValueError):
         table_extract(spark, "jdbc:unused")
+
+
+def test_a_folder_written_by_one_task_is_split_into_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 4)
+    files.replace_folder(spark.range(10).coalesce(1), f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows")
+    assert len(rows.inputFiles()) == 3 and rows.count() == 10
+
+
+def test_the_next_day_is_landed_once_and_before_its_refresh(spark, scratch, monkeypatch):
+    seen = []
+    monkeypatch.setattr(warehouse, "_land", lambda spark, data_dir, root, day, series: seen.append(("land", day)))
+    monkeypatch.setattr(warehouse, "_refresh", lambda spark, data_dir, root, day, series, mode: seen.append(("refresh", day)))
+    monkeypatch.setattr(warehouse, "publish_gold", lambda *_: None)
+    days = [_dt.date(2026, 1, d) for d in (1, 2, 3)]
+    warehouse.load_days(spark, scratch, scratch, days)
+    assert [d for what, d in seen if what == "refresh"] == days and sorted(d for what, d in seen if what == "land") == days
+    assert all(seen.index(("land", d)) < seen.index(("refresh", d)) for d in days)
