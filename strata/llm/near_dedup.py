@@ -156,14 +156,27 @@ def _proposed(live: DataFrame, sets: DataFrame, centres: bool) -> DataFrame:
     """Distinct pairs (a, b) of sets in different groups whose sketches are close.
 
     With ``centres`` every node compares the centre of its main group with all its sets.
-    Otherwise nodes with few sets outside the main group compare these with all.
+    Otherwise nodes with few sets outside the main group compare these with all. Similar sets
+    meet in many nodes; they are proposed once, by the first node that holds both.
     """
-    rows = (live if centres else live.filter(F.col("outside") <= NODE_LIMIT)).join(sets.select("id", *SKETCH), "id")
+    rows, met = live, []
+    if not centres:
+        rows, met = live.filter(F.col("outside") <= NODE_LIMIT), ["nodes"]
+        rows = rows.join(rows.groupBy("id").agg(F.collect_list("node").alias("nodes")), "id")
+    rows = rows.join(sets.select("id", *SKETCH), "id")
     asked = F.col("id") == F.col("centre") if centres else F.col("group") != F.col("main")
-    asking = rows.filter(asked).groupBy("node").agg(F.collect_list(F.struct("id", "group", *SKETCH)).alias("asking"))
-    near = F.filter("asking", lambda q: (q["group"] != F.col("group")) & (
-        sum(F.bit_count(q[x].bitwiseXOR(F.col(x)).bitwiseOR(q[y].bitwiseXOR(F.col(y)))) for x, y in zip(*PLANES)) <= MAX_DIFFERENT))
-    return (rows.join(asking, "node").select("id", F.explode(near).alias("q"))
+    asking = rows.filter(asked).groupBy("node").agg(F.collect_list(F.struct("id", "group", *met, *SKETCH)).alias("asking"))
+
+    def near(q: Column) -> Column:
+        close = (q["group"] != F.col("group")) & (
+            sum(F.bit_count(q[x].bitwiseXOR(F.col(x)).bitwiseOR(q[y].bitwiseXOR(F.col(y)))) for x, y in zip(*PLANES)) <= MAX_DIFFERENT)
+        if centres:
+            return close
+        # Two sets outside the main group ask for each other; the larger id answers.
+        answers = (F.col("group") == F.col("main")) | (q["id"] < F.col("id"))
+        return answers & close & (F.array_min(F.array_intersect(q["nodes"], "nodes")) == F.col("node"))
+
+    return (rows.join(asking, "node").select("id", F.explode(F.filter("asking", near)).alias("q"))
             .select(F.least("id", "q.id").alias("a"), F.greatest("id", "q.id").alias("b")).distinct())
 
 

@@ -154,6 +154,28 @@ def test_pairs_at_the_threshold_stay_together_however_deep_nodes_branch(spark):
     assert nodes.select(F.floor(F.col("id") / 2)).distinct().count() >= 398
 
 
+def _generated_rows(frame) -> int:
+    """Rows that the explodes of a collected frame have made."""
+    def walk(plan):
+        own = plan.metrics().apply("numOutputRows").value() if plan.nodeName() == "Generate" else 0
+        return own + sum(walk(plan.children().apply(k)) for k in range(plan.children().size()))
+    return walk(frame._jdf.queryExecution().executedPlan())
+
+
+def test_sets_that_meet_in_many_nodes_are_proposed_once(spark):
+    sets = spark.range(1, 7).select("id", *[F.lit(0).cast("long").alias(c) for c in near_dedup.SKETCH])
+    live = spark.range(5).withColumnRenamed("id", "node").crossJoin(spark.range(1, 7)).select(
+        "node", "id", F.col("id").alias("group"), F.lit(6).alias("size"), F.lit(5).alias("outside"),
+        F.lit(1).cast("long").alias("main"), F.lit(1).cast("long").alias("centre"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan with its counts stays in sight
+    try:
+        pairs = near_dedup._proposed(live, sets, centres=False)
+        assert {tuple(r) for r in pairs.collect()} == {(a, b) for b in range(1, 7) for a in range(1, b)}
+        assert _generated_rows(pairs) == 15
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_no_task_gets_all_pairs_of_a_centre(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BROADCAST_SET_BYTES", 0)  # as with sets too large for it
     monkeypatch.setattr(near_dedup, "PAIRS_PER_COPY", 20)
