@@ -97,6 +97,25 @@ def test_drift_lists_stale_values_and_departed_wells(spark):
         ("d", "FluidDesc", [""], ["GAS"]), ("d", "WellTotalDepth", ["5.00"], ["5.10"])]
 
 
+def _most_shuffled(frame) -> int:
+    """The most rows that one shuffle of a collected frame has written."""
+    def walk(plan):
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+        return max([own, *(walk(plan.children().apply(k)) for k in range(plan.children().size()))])
+    return walk(frame._jdf.queryExecution().executedPlan())
+
+
+def test_drift_moves_a_well_as_one_row_and_not_by_column(spark):
+    wells = spark.range(50).select(F.col("id").cast("string").alias("WellID"), *[F.lit("same").alias(c) for c in COMPARED])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan with its counts stays in sight
+    try:
+        found = drift(wells, wells.withColumn("WellName", F.when(F.col("WellID") == "7", "new").otherwise("same")))
+        assert [tuple(r) for r in found.collect()] == [("7", "WellName", ["same"], ["new"])]
+        assert 50 <= _most_shuffled(found) <= 100
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_prices_are_kept_as_they_were_known(spark):
     at = lambda day, hour: _dt.datetime(day.year, day.month, day.day, hour)
     day = _dt.date(2026, 10, 1)
